@@ -8,6 +8,7 @@ makes a CSV file unsplittable).
 
 from __future__ import annotations
 
+import uuid
 from datetime import timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,7 @@ def land_csv(feed: DataFrame, folder: str, file_col: str = "source_file", stamp_
     order. Returns the paths written.
     """
     spark = feed.sparkSession
-    staging_dir = folder.rstrip("/") + "/_writing"
+    staging_dir = folder.rstrip("/") + f"/_writing-{uuid.uuid4().hex[:8]}"
     (
         feed.select(*POSTING_COLUMNS, file_col)
         .repartition(F.col(file_col))

@@ -52,3 +52,9 @@ def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     """Stamp a file's modification time (a file source orders files by it)."""
     fs, jpath = hadoop_fs(spark, path)
     fs.setTimes(jpath, millis, -1)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
+    fs, jpath = hadoop_fs(spark, path)
+    return bool(fs.exists(jpath))

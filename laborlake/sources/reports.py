@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laborlake.sources.landing import _partition_dirs
-from laborlake.sources.output import list_files, rename
+from laborlake.sources.output import exists, list_files, rename
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -77,7 +79,7 @@ def write_reports(report: DataFrame, folder: str) -> list[str]:
     folder and is then moved to its published name. Returns the paths.
     """
     spark = report.sparkSession
-    staging_dir = folder.rstrip("/") + "/_writing"
+    staging_dir = folder.rstrip("/") + f"/_writing-{uuid.uuid4().hex[:8]}"
     docs = report_documents(report)
     docs.repartition("report_name").write.mode("errorifexists").option("ignoreNullFields", "false").partitionBy(
         "report_name"
@@ -88,6 +90,9 @@ def write_reports(report: DataFrame, folder: str) -> list[str]:
         if len(parts) != 1:
             raise OSError(f"expected one JSON part for {name}, found {len(parts)}")
         target = f"{folder.rstrip('/')}/{name}"
+        if exists(spark, target):
+            # A retried step re-derives the same report from the same lines.
+            continue
         rename(spark, parts[0], target)
         written.append(target)
     return sorted(written)
