@@ -165,6 +165,11 @@ def upsert_postings(spark: SparkSession, base: str) -> DataFrame:
     return write_parquet(upserted_state(spark, base), new_run_dir(spark, "raw_postings"))
 
 
+def stage_postings_lenient(spark: SparkSession, base: str) -> DataFrame:
+    """The loaded raw postings (after upserting the feed) staged with lenient casts."""
+    return staging.stage_postings(upserted_state(spark, base), strict=False)
+
+
 def replayed_state(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Reports for every file, then the raw table after applying passing, loadable files."""
     out = out or new_run_dir(spark, "replay")
@@ -499,6 +504,28 @@ REPLAY_LANDING_BATCHES_SQL = _replay_sql(
     f"INTERSECT SELECT source_file FROM ({QUALITY_GATE_SQL}) WHERE passed"
 )
 
+def _staged_sql(raw_sql: str) -> str:
+    from laborlake.plans.star import STAGED_POSTINGS_SQL
+
+    return STAGED_POSTINGS_SQL.replace("{raw}", f"({raw_sql})")
+
+
+STAGE_POSTINGS_LENIENT_SQL = _staged_sql(UPSERT_POSTINGS_SQL)
+
+# Parse flags after the flow has tagged: once any file loads, every false flag is true.
+_ANY_LOADED = (
+    f"(SELECT count(*) > 0 FROM ({LANDING_CONSTRAINTS_SQL}) c JOIN ({QUALITY_GATE_SQL}) g USING (source_file) "
+    "WHERE c.loadable AND g.passed)"
+)
+
+INGEST_STREAM_SQL = f"""
+SELECT {_RAW_COLS},
+       CASE WHEN {_ANY_LOADED} AND is_parsed = false THEN true ELSE is_parsed END AS is_parsed, ingested_at
+FROM ({REPLAY_LANDING_BATCHES_SQL})
+"""
+
+INGEST_STREAM_RESTART_SQL = INGEST_STREAM_SQL
+
 PENDING_POSTINGS_SQL = "SELECT job_id, job_description FROM posting_store WHERE is_parsed = false"
 
 MARK_PARSED_SQL = f"""
@@ -577,3 +604,26 @@ LAND_BATCHES_CSV_SQL = "SELECT source_file, {cols} FROM posting_feed".format(
 PROFILE_SCAN_CSV_SQL = f"SELECT source_file, {_RAW_COLS} FROM ({_PROFILED_SQL})"
 
 LANDING_FORMAT_ROUNDTRIP_SQL = f"SELECT source_file, landed_at, {_RAW_COLS} FROM posting_feed"
+
+# Per loaded file: its lines; the postings tagged in its run (its lines, plus
+# in the first loaded run the stored postings already pending); their tags.
+LOAD_METRICS_SQL = f"""
+WITH b AS ({_BLANKS_SQL}),
+ok AS (SELECT c.source_file FROM ({LANDING_CONSTRAINTS_SQL}) c JOIN ({QUALITY_GATE_SQL}) g USING (source_file)
+       WHERE c.loadable AND g.passed),
+loaded AS (SELECT source_file, max(landed_at) AS landed_at, count(*) AS rows_loaded
+           FROM b WHERE source_file IN (SELECT source_file FROM ok) GROUP BY source_file),
+first AS (SELECT source_file FROM loaded ORDER BY landed_at, source_file LIMIT 1),
+proc AS (
+  SELECT source_file, job_id, job_description FROM b WHERE source_file IN (SELECT source_file FROM ok)
+  UNION ALL
+  SELECT (SELECT source_file FROM first), job_id, job_description FROM posting_store
+  WHERE is_parsed = false AND EXISTS (SELECT 1 FROM first)
+    AND job_id NOT IN (SELECT job_id FROM b WHERE source_file = (SELECT source_file FROM first))),
+toks AS (SELECT source_file, job_id, unnest(regexp_extract_all(lower(job_description), '{_WORD}+')) AS token FROM proc),
+tags AS (SELECT DISTINCT t.source_file, t.job_id, s.skill_name FROM toks t JOIN skill_terms s ON lower(s.skill_name) = t.token)
+SELECT l.source_file, l.rows_loaded,
+       (SELECT count(*) FROM proc p WHERE p.source_file = l.source_file) AS descriptions_processed,
+       (SELECT count(*) FROM tags t WHERE t.source_file = l.source_file) AS pairs_extracted
+FROM loaded l
+"""

@@ -196,3 +196,12 @@ SELECT * FROM fct_jobs WHERE job_key NOT IN (SELECT job_key FROM fresh)
 UNION ALL
 SELECT * FROM fresh
 """
+
+BUILD_MARTS_SQL = f"""
+WITH {star.MARTS_CTE}
+SELECT 'fct_jobs' AS mart, count(*) AS rows FROM fct_jobs
+UNION ALL SELECT 'dim_companies', count(*) FROM dim_companies
+UNION ALL SELECT 'dim_locations', count(*) FROM dim_locations
+UNION ALL SELECT 'dim_skills', count(*) FROM dim_skills
+UNION ALL SELECT 'bridge_job_skills', count(*) FROM bridge_job_skills
+"""

@@ -484,3 +484,9 @@ per_month AS (
 SELECT s.month, s.skill_name, s.job_count, s.job_count / m.n AS share
 FROM per_skill s JOIN per_month m ON s.month = m.month
 """
+
+TOP_LOCATIONS_SQL = f"""
+WITH {MARTS_CTE}
+SELECT city, country, count(*) AS job_count FROM job_details GROUP BY city, country
+ORDER BY job_count DESC, city, country LIMIT 15
+"""
