@@ -9,7 +9,9 @@ to double once, at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY_SCALE = 4
@@ -54,14 +56,51 @@ def mean_rounded(name: str, digits: int = 2) -> Column:
     )
 
 
-def exact_percentiles(c: Column, fractions: list[float]) -> Column:
-    """Continuous percentiles (rank p*(n-1), linear interpolation) of a money
-    column, as an array of doubles, computed on fixed-point units so that
-    interpolation is exact."""
-    pct = F.percentile(money_units(c), F.array(*[F.lit(p) for p in fractions]))
-    return F.transform(pct, lambda v: v / F.lit(float(_UNIT)))
-
-
 def exact_median(c: Column) -> Column:
-    """Continuous median (mean of the two middle values for an even count)."""
+    """Continuous median (mean of the two middle values for an even count).
+
+    As a plain aggregate this keeps a value -> count map per group; for
+    grouped medians over large inputs use ``grouped_medians``, which first
+    builds a frequency table so no group's final merge exceeds its
+    distinct values.
+    """
     return F.percentile(money_units(c), F.lit(0.5)) / F.lit(float(_UNIT))
+
+
+def grouped_medians(
+    df: DataFrame,
+    by: Sequence[str],
+    cols: dict[str, str],
+    count_as: str | None = None,
+) -> DataFrame:
+    """Exact continuous medians of money columns per group of ``by``.
+
+    ``cols`` maps each input column to its output name. The columns are
+    stacked into (column, value) pairs and counted per (group, column,
+    value) first: that shuffle is keyed by the value too, so a hot group
+    is spread over many tasks. The medians are then weighted percentiles
+    over the frequency table, whose size per group is bounded by its
+    distinct values. A group whose values are all null gets a null
+    median. With ``count_as`` the group's row count is added.
+    """
+    names = list(cols)
+    stacked = df.select(
+        *by,
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("__k"), money_units(F.col(c)).alias("__u")) for i, c in enumerate(names)])
+        ).alias("__s"),
+    ).select(*by, "__s.__k", "__s.__u")
+    freq = stacked.groupBy(*by, "__k", "__u").agg(F.count(F.lit(1)).alias("__c"))
+    aggs = [
+        (F.percentile(F.when(F.col("__k") == i, F.col("__u")), F.lit(0.5), F.col("__c")) / F.lit(float(_UNIT))).alias(cols[c])
+        for i, c in enumerate(names)
+    ]
+    if count_as:
+        aggs = [F.sum(F.when(F.col("__k") == 0, F.col("__c"))).alias(count_as)] + aggs
+    grouped = freq.groupBy(*by).agg(*aggs) if by else freq.agg(*aggs)
+    return grouped
+
+
+def frequency_table(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
+    """Rows per (group, value units) of a money column: by..., __u, __c."""
+    return df.groupBy(*by, money_units(F.col(col)).alias("__u")).agg(F.count(F.lit(1)).alias("__c"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborlake.functions.money import MONEY_SCALE, exact_median, exact_sum, mean_rounded, money_units
+from laborlake.functions.money import MONEY_SCALE, exact_sum, frequency_table, grouped_medians, mean_rounded
 
 Marts = dict[str, DataFrame]
 
@@ -149,41 +149,40 @@ def salary_box_stats(details: DataFrame) -> DataFrame:
 
     Quartiles are continuous percentiles (rank p*(n-1), linear); whiskers are
     the most extreme values within 1.5 IQR of the box; outliers lie beyond
-    the whiskers, which is the same as beyond the 1.5 IQR fences. Quartiles
-    are a grouped aggregate joined back null-safely (a null work_type is a
-    group of its own) for one more aggregate, so no group is ever gathered
-    into one task. All comparisons run on exact fixed-point units.
+    the whiskers, which is the same as beyond the 1.5 IQR fences. Everything
+    is computed from a frequency table of (group, value) counts, whose
+    shuffle is keyed by the value too, so a hot group is spread over many
+    tasks; a null work_type is a group of its own. Comparisons run on exact
+    fixed-point units.
     """
     keys = ["job_title", "work_type"]
     unit = float(10**MONEY_SCALE)
+    freq = frequency_table(details, keys, "salary_midpoint")
+    u, c = F.col("__u"), F.col("__c")
     stats = (
-        details.groupBy(*keys)
+        freq.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile(money_units(F.col("salary_midpoint")), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+            F.sum(c).alias("n"),
+            F.percentile(u, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), c).alias("q"),
         )
         .select(*keys, "n", F.col("q")[0].alias("q1u"), F.col("q")[1].alias("medu"), F.col("q")[2].alias("q3u"))
         .withColumn("lo", F.col("q1u") - F.lit(1.5) * (F.col("q3u") - F.col("q1u")))
         .withColumn("hi", F.col("q3u") + F.lit(1.5) * (F.col("q3u") - F.col("q1u")))
     ).alias("s")
-    rows = details.select(*keys, money_units(F.col("salary_midpoint")).alias("v")).alias("d")
-    cond = [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
-    v = F.col("d.v")
+    f = freq.alias("f")
+    cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    v, w = F.col("f.__u"), F.col("f.__c")
     return (
-        rows.join(stats, cond, "inner")
-        .groupBy(*[F.col(f"s.{k}").alias(k) for k in keys])
+        f.join(stats, cond, "inner")
+        .groupBy(*[F.col(f"s.{k}").alias(k) for k in keys], "s.n", "s.q1u", "s.medu", "s.q3u")
         .agg(
-            F.first("s.n").alias("n"),
-            F.first("s.q1u").alias("q1u"),
-            F.first("s.medu").alias("medu"),
-            F.first("s.q3u").alias("q3u"),
             F.min(F.when(v >= F.col("s.lo"), v)).alias("lwu"),
             F.max(F.when(v <= F.col("s.hi"), v)).alias("uwu"),
-            F.count_if((v < F.col("s.lo")) | (v > F.col("s.hi"))).alias("outliers"),
+            F.coalesce(F.sum(F.when((v < F.col("s.lo")) | (v > F.col("s.hi")), w)), F.lit(0)).alias("outliers"),
         )
         .select(
             *keys,
-            "n",
+            F.col("n").cast("long").alias("n"),
             (F.col("q1u") / unit).alias("q1"),
             (F.col("medu") / unit).alias("median"),
             (F.col("q3u") / unit).alias("q3"),
@@ -244,10 +243,7 @@ def bi_skill_job_matrix(wide: DataFrame) -> DataFrame:
 
 def geo_salary(details: DataFrame) -> DataFrame:
     """Postings and median midpoint per exact (city, state); country is ignored."""
-    return details.groupBy("city", "state").agg(
-        F.count(F.lit(1)).alias("postings"),
-        exact_median(F.col("salary_midpoint")).alias("median_midpoint"),
-    )
+    return grouped_medians(details, ["city", "state"], {"salary_midpoint": "median_midpoint"}, count_as="postings")
 
 
 def mart_sanity(marts: Marts, work_types: tuple[str, ...] = ("Remote", "Hybrid", "Onsite")) -> DataFrame:
@@ -277,14 +273,8 @@ def mart_sanity(marts: Marts, work_types: tuple[str, ...] = ("Remote", "Hybrid",
 def posting_trend_monthly(fact: DataFrame) -> DataFrame:
     """Postings and median midpoint per (month of posted_date, work_type);
     undated postings are left out and a null work_type is its own group."""
-    return (
-        fact.where(F.col("posted_date").isNotNull())
-        .groupBy(F.trunc("posted_date", "month").alias("month"), "work_type")
-        .agg(
-            F.count(F.lit(1)).alias("postings"),
-            exact_median(F.col("salary_midpoint")).alias("median_midpoint"),
-        )
-    )
+    dated = fact.where(F.col("posted_date").isNotNull()).withColumn("month", F.trunc("posted_date", "month"))
+    return grouped_medians(dated, ["month", "work_type"], {"salary_midpoint": "median_midpoint"}, count_as="postings")
 
 
 def skill_trend_monthly(marts: Marts) -> DataFrame:

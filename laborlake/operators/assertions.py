@@ -105,7 +105,8 @@ def model_test_suite(models: dict[str, DataFrame]) -> DataFrame:
     """All 26 tests: model, column_name, test, violations.
 
     Unique tests count distinct repeated values, not-null tests null rows,
-    relationship tests orphan rows.
+    relationship tests orphan rows. The not-null tests of a model share one
+    aggregation over it.
     """
     unique = [
         repeated_values(models[m], c)
@@ -113,13 +114,22 @@ def model_test_suite(models: dict[str, DataFrame]) -> DataFrame:
         .select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit("unique").alias("test"), "violations")
         for m, c in UNIQUE_TESTS
     ]
-    not_null = [
-        null_rows(models[m], c).select(
-            F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit("not_null").alias("test"),
-            F.col("null_rows").alias("violations"),
+    by_model: dict[str, list[str]] = {}
+    for m, c in NOT_NULL_TESTS:
+        by_model.setdefault(m, []).append(c)
+    not_null = []
+    for m, cols in by_model.items():
+        counts = models[m].agg(*[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)])
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit("not_null").alias("test"),
+                    F.col(f"__n{i}").alias("violations"),
+                )
+                for i, c in enumerate(cols)
+            ]
         )
-        for m, c in NOT_NULL_TESTS
-    ]
+        not_null.append(counts.select(F.inline(rows)))
     rel = [
         orphan_rows(models[m], models[p], c).select(
             F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit("relationships").alias("test"),

@@ -1,9 +1,10 @@
 """Salary medians and median imputation.
 
-Medians are grouped aggregates joined back to the rows, never windows: a
-grouped percentile combines partial value counts map-side, so a hot title
-holding a third of all postings is not funnelled through a single task as
-a window partition would be. The overall median is a one-row aggregate
+Medians are grouped aggregates joined back to the rows, never windows. Exact
+medians first count rows per (group, value), a shuffle keyed by the value
+as well, then take weighted percentiles of that frequency table, so a hot
+title holding a third of all postings is spread over many tasks and its
+final step is bounded by its distinct salaries. The overall median is a one-row aggregate
 attached with a broadcast cross join (its size is one row by construction).
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.functions.money import exact_median
+from laborlake.functions.money import exact_median, grouped_medians
 
 SALARY_COLUMNS = ("salary_min", "salary_max")
 
@@ -32,6 +33,8 @@ def overall_medians(
     staged: DataFrame, cols: Sequence[str] = SALARY_COLUMNS, approx: bool = False
 ) -> DataFrame:
     """One row: the median of each column over all non-null values (``median_<suffix>``)."""
+    if not approx:
+        return grouped_medians(staged, [], {c: _median_name(c) for c in cols})
     return staged.agg(*[_median(F.col(c), approx).alias(_median_name(c)) for c in cols])
 
 
@@ -44,6 +47,8 @@ def group_medians(
 ) -> DataFrame:
     """Per group of ``by``: the median of each column's non-null values (null
     for an all-null group), and optionally the group's row count."""
+    if not approx:
+        return grouped_medians(staged, list(by), {c: _median_name(c) for c in cols}, count_as)
     aggs = [_median(F.col(c), approx).alias(_median_name(c)) for c in cols]
     if count_as:
         aggs = [F.count(F.lit(1)).alias(count_as)] + aggs

@@ -61,7 +61,11 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
         .where(F.col("__lines") > 1)
         .select(FILE, "job_id", F.lit(True).alias("__repeated"))
     )
-    tagged = lines.join(repeats, [FILE, "job_id"], "left")
+    # Lines without a key cannot repeat one; keeping them out of the join
+    # keeps a mass of null keys from landing in a single join partition.
+    keyed = lines.where(F.col("job_id").isNotNull()).join(repeats, [FILE, "job_id"], "left")
+    unkeyed = lines.where(F.col("job_id").isNull()).withColumn("__repeated", F.lit(None).cast("boolean"))
+    tagged = keyed.unionByName(unkeyed)
 
     def bad_salary(c: str) -> Column:
         return F.col(c).isNotNull() & ~is_plain_decimal(F.col(c))

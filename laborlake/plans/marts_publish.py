@@ -3,6 +3,9 @@ currency conversion, pay in US dollars and the incremental fact."""
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from laborlake.operators import analytics, assertions, currency, impute, marts,
 from laborlake.plans import landing, star
 from laborlake.session import new_run_dir
 from laborlake.sources import tables
-from laborlake.sources.output import write_parquet
+from laborlake.sources.output import rename, write_parquet
 
 MART_NAMES = ("fct_jobs", "dim_companies", "dim_locations", "dim_skills", "bridge_job_skills")
 
@@ -23,20 +26,24 @@ def models_of(staged: DataFrame, staged_skills: DataFrame) -> dict[str, DataFram
 
 
 def publish_marts(models: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Run the model tests, then write the five marts under ``folder``.
-
-    Raises ``ModelTestFailure`` before writing anything when a test fails.
-    Returns one row per mart with its written row count.
+    """Write, audit, publish: the five marts are written to an unpublished
+    candidate folder, the 26 model tests run on what was written (and on the
+    staging views), and only if all pass is the candidate folder moved to
+    ``folder``. Raises ``ModelTestFailure`` otherwise, leaving ``folder``
+    absent. Returns one row per mart with its row count.
     """
-    assertions.require_passing(assertions.model_test_suite(models))
-    counts = []
-    for name in MART_NAMES:
-        written = write_parquet(models[name], f"{folder}/{name}")
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    spark = models["fct_jobs"].sparkSession
+    candidate = f"{folder.rstrip('/')}-candidate-{uuid.uuid4().hex[:8]}"
+    written = {name: write_parquet(models[name], f"{candidate}/{name}") for name in MART_NAMES}
+    audited = {**models, **written}
+    assertions.require_passing(assertions.model_test_suite(audited))
+    rename(spark, candidate, folder)
+    published = read_marts(spark, folder)
+    counts = [
+        published[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows")
+        for name in MART_NAMES
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -40,7 +40,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move one file this job wrote to its published name."""
+    """Move a file or folder this job wrote to its published name."""
     fs, jsrc = hadoop_fs(spark, src)
     jdst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
     fs.mkdirs(jdst.getParent())
