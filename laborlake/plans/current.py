@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.operators import analytics, staging
-from laborlake.plans import marts_publish
+from laborlake.plans import landing, marts_publish, star
 from laborlake.session import new_run_dir
 from laborlake.streaming import ingest
 
@@ -22,3 +22,19 @@ def skill_demand_current(spark: SparkSession, base: str) -> DataFrame:
     folder = new_run_dir(spark, "marts_current")
     marts_publish.publish_marts(models, folder)
     return analytics.skill_demand(marts_publish.read_marts(spark, folder))
+
+
+# ================================================================ reference SQL
+# The marts over the ingested raw postings and pairs instead of the stored ones.
+_CURRENT_MARTS_CTE = (
+    f"raw_current AS ({landing.INGEST_STREAM_SQL}),\n"
+    f"pairs_current AS ({landing.INGESTED_PAIRS_SQL}),\n"
+    + star.MARTS_CTE.replace("FROM posting_store", "FROM raw_current").replace("FROM job_skill_store", "FROM pairs_current")
+)
+
+SKILL_DEMAND_CURRENT_SQL = f"""
+WITH {_CURRENT_MARTS_CTE}
+SELECT skill_name, skill_category, count(*) AS job_count,
+       {star._MEAN_CENTS.format(x="salary_midpoint")} AS avg_salary
+FROM job_skill_pairs GROUP BY skill_name, skill_category
+"""

@@ -607,8 +607,8 @@ LANDING_FORMAT_ROUNDTRIP_SQL = f"SELECT source_file, landed_at, {_RAW_COLS} FROM
 
 # Per loaded file: its lines; the postings tagged in its run (its lines, plus
 # in the first loaded run the stored postings already pending); their tags.
-LOAD_METRICS_SQL = f"""
-WITH b AS ({_BLANKS_SQL}),
+_PROCESSED_CTE = f"""
+b AS ({_BLANKS_SQL}),
 ok AS (SELECT c.source_file FROM ({LANDING_CONSTRAINTS_SQL}) c JOIN ({QUALITY_GATE_SQL}) g USING (source_file)
        WHERE c.loadable AND g.passed),
 loaded AS (SELECT source_file, max(landed_at) AS landed_at, count(*) AS rows_loaded
@@ -622,8 +622,20 @@ proc AS (
     AND job_id NOT IN (SELECT job_id FROM b WHERE source_file = (SELECT source_file FROM first))),
 toks AS (SELECT source_file, job_id, unnest(regexp_extract_all(lower(job_description), '{_WORD}+')) AS token FROM proc),
 tags AS (SELECT DISTINCT t.source_file, t.job_id, s.skill_name FROM toks t JOIN skill_terms s ON lower(s.skill_name) = t.token)
+"""
+
+LOAD_METRICS_SQL = f"""
+WITH {_PROCESSED_CTE}
 SELECT l.source_file, l.rows_loaded,
        (SELECT count(*) FROM proc p WHERE p.source_file = l.source_file) AS descriptions_processed,
        (SELECT count(*) FROM tags t WHERE t.source_file = l.source_file) AS pairs_extracted
 FROM loaded l
 """
+
+# The stored pairs once every loaded run has added its tags.
+INGESTED_PAIRS_SQL = f"""
+WITH {_PROCESSED_CTE}
+SELECT job_id, skill_name FROM job_skill_store
+UNION
+SELECT job_id, skill_name FROM tags
+"""
