@@ -632,10 +632,12 @@ SELECT l.source_file, l.rows_loaded,
 FROM loaded l
 """
 
-# The stored pairs once every loaded run has added its tags.
+# The stored pairs once every loaded run has added its tags: a set union once
+# any run has loaded, the stored rows as they are otherwise.
 INGESTED_PAIRS_SQL = f"""
 WITH {_PROCESSED_CTE}
-SELECT job_id, skill_name FROM job_skill_store
-UNION
-SELECT job_id, skill_name FROM tags
+SELECT job_id, skill_name FROM job_skill_store WHERE NOT EXISTS (SELECT 1 FROM loaded)
+UNION ALL
+SELECT * FROM (SELECT job_id, skill_name FROM job_skill_store UNION SELECT job_id, skill_name FROM tags)
+WHERE EXISTS (SELECT 1 FROM loaded)
 """
