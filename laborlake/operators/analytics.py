@@ -79,15 +79,12 @@ def bi_wide_extract(marts: Marts) -> DataFrame:
 def dashboard_kpis(marts: Marts) -> DataFrame:
     """One row: postings, companies, skills, and the mean midpoint above zero
     rounded to cents (null when no midpoint is positive)."""
-    jobs = marts["fct_jobs"].agg(
+    companies = marts["dim_companies"].agg(F.count(F.lit(1))).scalar()
+    skills = marts["dim_skills"].agg(F.count(F.lit(1))).scalar()
+    return marts["fct_jobs"].agg(
         F.count(F.lit(1)).alias("total_jobs"),
         mean_rounded("CASE WHEN salary_midpoint > 0 THEN salary_midpoint END").alias("avg_salary"),
-    )
-    companies = marts["dim_companies"].agg(F.count(F.lit(1)).alias("total_companies"))
-    skills = marts["dim_skills"].agg(F.count(F.lit(1)).alias("total_skills"))
-    return jobs.crossJoin(companies).crossJoin(skills).select(
-        "total_jobs", "total_companies", "total_skills", "avg_salary"
-    )
+    ).select("total_jobs", companies.alias("total_companies"), skills.alias("total_skills"), "avg_salary")
 
 
 def demand_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -251,22 +248,20 @@ def mart_sanity(marts: Marts, work_types: tuple[str, ...] = ("Remote", "Hybrid",
     midpoints, untagged postings and bridge rows per posting."""
     fact = marts["fct_jobs"]
     bridge = marts["bridge_job_skills"]
+    untagged = fact.join(bridge, "job_key", "left_anti").agg(F.count(F.lit(1))).scalar()
+    linked = bridge.join(fact.select("job_key"), "job_key", "left_semi").agg(F.count(F.lit(1))).scalar()
     checks = fact.agg(
         F.count(F.lit(1)).alias("__facts"),
         F.count_if(F.col("work_type").isNull() | ~F.col("work_type").isin(*work_types)).alias("bad_work_types"),
         F.count_if(F.col("salary_min") > F.col("salary_max")).alias("min_above_max"),
         F.count_if(F.col("salary_midpoint") == 0).alias("zero_midpoint"),
     )
-    untagged = fact.join(bridge, "job_key", "left_anti").agg(F.count(F.lit(1)).alias("untagged_postings"))
-    linked = bridge.join(fact.select("job_key"), "job_key", "left_semi").agg(
-        F.count(F.lit(1)).alias("__linked")
-    )
-    return checks.crossJoin(untagged).crossJoin(linked).select(
+    return checks.select(
         "bad_work_types",
         "min_above_max",
         "zero_midpoint",
-        "untagged_postings",
-        (F.col("__linked") / F.col("__facts")).cast("double").alias("skills_per_posting"),
+        untagged.alias("untagged_postings"),
+        (linked / F.col("__facts")).cast("double").alias("skills_per_posting"),
     )
 
 

@@ -4,8 +4,8 @@ Medians are grouped aggregates joined back to the rows, never windows. Exact
 medians first count rows per (group, value), a shuffle keyed by the value
 as well, then take weighted percentiles of that frequency table, so a hot
 title holding a third of all postings is spread over many tasks and its
-final step is bounded by its distinct salaries. The overall median is a one-row aggregate
-attached with a broadcast cross join (its size is one row by construction).
+final step is bounded by its distinct salaries. The overall median is a
+one-row aggregate attached as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -90,10 +90,9 @@ def impute_by_levels(
         )
         out = out.join(renamed, list(by), "left")
     if overall:
-        total = overall_medians(source, cols, approx).select(
-            *[F.col(_median_name(c)).alias(f"__all_{c}") for c in cols]
-        )
-        out = out.crossJoin(F.broadcast(total))
+        # One-row medians attached as scalar subqueries, evaluated once.
+        total = overall_medians(source, cols, approx).select(F.struct(*[_median_name(c) for c in cols])).scalar()
+        out = out.withColumns({f"__all_{c}": total[_median_name(c)] for c in cols})
     fills = {}
     levels_used = {}
     for c in cols:

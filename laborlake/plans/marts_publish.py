@@ -111,9 +111,9 @@ def incremental_fact(spark: SparkSession, base: str) -> DataFrame:
     are added; every other fact row stays as it was.
     """
     fact = star.fct_jobs(spark, base)
-    latest = fact.agg(F.max("posted_date").alias("__latest"))
+    latest = fact.agg(F.max("posted_date")).scalar()
     new_state = staging.stage_postings(landing.replayed_state(spark, base), strict=False)
-    candidates = new_state.crossJoin(F.broadcast(latest)).where(F.col("posted_date") > F.col("__latest")).drop("__latest")
+    candidates = new_state.where(F.col("posted_date") > latest)
     filled = impute.impute_by_levels(candidates, [["title"]], overall=False, fallback=None)
     fresh = marts.fact_from_imputed(filled)
     kept = fact.join(fresh.select("job_key"), "job_key", "left_anti")
