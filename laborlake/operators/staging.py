@@ -61,10 +61,15 @@ def pending_postings(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("is_parsed") == F.lit(False)).select("job_id", "job_description")
 
 
-def unparseable_counts(raw: DataFrame) -> DataFrame:
-    """One row counting stored salaries and dates that strict staging would reject."""
-    return raw.agg(
+def unparseable_measures() -> list:
+    """Aggregates counting stored salaries and dates that strict staging would reject."""
+    return [
         F.count_if(casts.salary_is_bad(F.col("salary_min"))).alias("bad_salary_min"),
         F.count_if(casts.salary_is_bad(F.col("salary_max"))).alias("bad_salary_max"),
         F.count_if(casts.date_is_bad(F.col("posted_date"))).alias("bad_posted_date"),
-    )
+    ]
+
+
+def unparseable_counts(raw: DataFrame) -> DataFrame:
+    """One row counting stored salaries and dates that strict staging would reject."""
+    return raw.agg(*unparseable_measures())
