@@ -1,4 +1,4 @@
-"""Further dashboard questions over the same marts: employers, remote work and
+"""Further dashboard questions over the same marts: employers, remote work, freshness and
 the skill profile of each job title."""
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from laborlake.functions.money import grouped_medians
 from laborlake.operators import analytics
 from laborlake.plans import star
+from laborlake.schema import STALE_DAYS
 
 TOP_SKILLS_PER_TITLE = 3
 
@@ -43,6 +44,22 @@ def remote_share_by_country(spark: SparkSession, base: str) -> DataFrame:
     ).withColumn("remote_share", (F.col("remote_postings") / F.col("postings")).cast("double"))
 
 
+def stale_posting_share(spark: SparkSession, base: str, stale_days: int = STALE_DAYS) -> DataFrame:
+    """Per country: postings, postings dated more than ``stale_days`` days
+    before the newest posted_date of all postings, and their share.
+
+    The newest date is a one-row aggregate used as a scalar subquery; a
+    posting without a date is never stale.
+    """
+    details = star.job_details(spark, base)
+    newest = details.agg(F.max("posted_date")).scalar()
+    stale = F.col("posted_date") < F.date_sub(newest, stale_days)
+    return details.groupBy("country").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(stale).alias("stale_postings"),
+    ).withColumn("stale_share", (F.col("stale_postings") / F.col("postings")).cast("double"))
+
+
 def title_top_skills(spark: SparkSession, base: str, k: int = TOP_SKILLS_PER_TITLE) -> DataFrame:
     """The k most tagged skills per job title, ties by skill name.
 
@@ -79,6 +96,15 @@ SELECT country, count(*) AS postings, count(*) FILTER (WHERE work_type = 'Remote
 FROM job_details GROUP BY country
 """
 
+STALE_POSTING_SHARE_SQL = f"""
+WITH {star.MARTS_CTE},
+n AS (SELECT max(posted_date) AS newest FROM job_details)
+SELECT country, count(*) AS postings,
+       count(*) FILTER (WHERE posted_date < n.newest - {STALE_DAYS}) AS stale_postings,
+       count(*) FILTER (WHERE posted_date < n.newest - {STALE_DAYS}) / count(*) AS stale_share
+FROM job_details, n GROUP BY country
+"""
+
 TITLE_TOP_SKILLS_SQL = f"""
 WITH {star.MARTS_CTE},
 c AS (SELECT f.job_title, p.skill_name, count(*) AS job_count

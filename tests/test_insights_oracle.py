@@ -1,4 +1,4 @@
-"""Employer, remote-work and title skill-profile queries against DuckDB statements."""
+"""Employer, remote-work, freshness and title skill-profile queries against DuckDB statements."""
 
 import pytest
 
@@ -9,6 +9,7 @@ CASES = [
     (insights.company_demand, insights.COMPANY_DEMAND_SQL),
     (insights.remote_share_by_country, insights.REMOTE_SHARE_BY_COUNTRY_SQL),
     (insights.title_top_skills, insights.TITLE_TOP_SKILLS_SQL),
+    (insights.stale_posting_share, insights.STALE_POSTING_SHARE_SQL),
 ]
 
 
