@@ -15,13 +15,13 @@ SALARY_TYPE = "decimal(12,2)"
 # A plain decimal number: optional sign, digits, optional point and digits.
 PLAIN_DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?"
 # The same with surrounding whitespace allowed, as the staging casts accept it.
-PADDED_DECIMAL = r"^\s*" + PLAIN_DECIMAL + r"\s*$"
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PADDED_DECIMAL = r"^\s*" + PLAIN_DECIMAL + r"\s*\z"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_plain_decimal(c: Column) -> Column:
     """True when the text is exactly a plain decimal number (no spaces allowed)."""
-    return c.rlike("^" + PLAIN_DECIMAL + "$")
+    return c.rlike("^" + PLAIN_DECIMAL + r"\z")
 
 
 def iso_date(c: Column) -> Column:

@@ -4,8 +4,8 @@ The as-of lookup is turned into equi-joins: the quote table (one row per
 currency and business day) is expanded to a calendar with one row per
 currency and day from its first to its last quote, carrying the latest
 quote so far; days after a currency's last quote take that last quote.
-Both lookup tables grow with the quote history, not with the postings,
-and are broadcast after a size check.
+Both lookup tables grow with the quote history, not with the postings;
+Spark broadcasts the calendar while it is small and joins by shuffle beyond.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CALENDAR_ROWS = 2_000_000
-
 
 def distinct_quotes(fx: DataFrame) -> DataFrame:
     """One quote per (currency, rate_date); repeated deliveries are copies."""
@@ -46,13 +44,6 @@ def quote_calendar(fx: DataFrame) -> tuple[DataFrame, DataFrame]:
     return calendar, last.select("currency", F.col("rate_date").alias("last_date"), F.col("usd_per_unit").alias("last_rate"))
 
 
-def _checked_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows, more than the {max_rows} allowed for a broadcast")
-    return F.broadcast(df)
-
-
 def normalize_currency(fact: DataFrame, fx: DataFrame) -> DataFrame:
     """Per fact row: the quote used and the three salaries in US dollars.
 
@@ -60,8 +51,7 @@ def normalize_currency(fact: DataFrame, fx: DataFrame) -> DataFrame:
     unknown currency or a date before the currency's first quote.
     """
     calendar, last = quote_calendar(fx)
-    calendar = _checked_broadcast(calendar, MAX_CALENDAR_ROWS, "quote calendar")
-    last = F.broadcast(last)
+    last = F.broadcast(last)  # one row per currency
     joined = (
         fact.join(
             calendar.withColumnRenamed("day", "posted_date"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from laborlake.operators import merge, staging, tagging
@@ -15,7 +13,7 @@ REPLACE = "replace"
 def enrich(
     raw: DataFrame,
     pairs: DataFrame,
-    terms: Iterable[tuple[str, str]],
+    terms: tagging.Terms,
     mode: str = APPEND,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Tag the pending postings and merge their tags into the stored pairs.

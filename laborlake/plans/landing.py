@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake.operators import enrich, landing, merge, quality, staging, tagging
-from laborlake.schema import LANDING_NAME_PATTERN, LANDING_NAME_TIME_FORMAT, POSTING_COLUMNS, STALE_DAYS
+from laborlake.schema import LANDING_NAME_PATTERN, LANDING_NAME_TIME, POSTING_COLUMNS, STALE_DAYS
 from laborlake.session import new_run_dir
 from laborlake.sources import tables
 from laborlake.sources import landing as landing_files
@@ -113,18 +113,25 @@ def quality_gate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def freshness_gate(spark: SparkSession, base: str) -> DataFrame:
-    """Per file: newest valid date, stale share, duplicate ids and load delay."""
+    """Per file: newest valid date, stale share, duplicate ids and load delay.
+
+    A file whose name has no time has no load delay.
+    """
     m = quality.file_measures(profiled_feed(spark, base), STALE_DAYS)
-    named = F.to_timestamp(
-        F.regexp_extract("source_file", LANDING_NAME_PATTERN, 1), LANDING_NAME_TIME_FORMAT
-    ).cast("timestamp_ntz")
-    delay = F.unix_micros(F.col("as_of").cast("timestamp")) - F.unix_micros(named.cast("timestamp"))
+    stamp = F.regexp_extract("source_file", LANDING_NAME_PATTERN, 1)
+    named = F.regexp_replace(stamp, LANDING_NAME_TIME, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+
+    def second_of_day(time):
+        return F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+    # Both times are UTC without a zone; the session's zone has no part in it.
+    delay = F.datediff("as_of", named) * 86_400 + second_of_day(F.col("as_of")) - second_of_day(named)
     return m.select(
         "source_file",
         F.col("newest_posted_date").alias("latest_posted_date"),
         (F.col("stale_count") / F.col("row_count")).cast("double").alias("stale_ratio"),
         F.col("duplicate_job_ids").cast("long").alias("duplicate_job_ids"),
-        F.floor(delay / F.lit(1_000_000)).cast("long").alias("load_delay_seconds"),
+        delay.cast("long").alias("load_delay_seconds"),
     )
 
 
@@ -193,23 +200,23 @@ def mark_parsed(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- tagging
 
 
-def _terms(spark: SparkSession, base: str, aliases: bool = False) -> list[tuple[str, str]]:
+def _terms(spark: SparkSession, base: str, aliases: bool = False) -> DataFrame:
     return tagging.dictionary_spellings(tables.skill_terms(spark, base), with_aliases=aliases)
 
 
 def tag_skills_phrase(spark: SparkSession, base: str) -> DataFrame:
     store = tables.posting_store(spark, base)
-    return tagging.tag_phrases(store, _terms(spark, base)).distinct()
+    return tagging.tag_phrases(store, _terms(spark, base))
 
 
 def tag_skills_regex(spark: SparkSession, base: str) -> DataFrame:
     store = tables.posting_store(spark, base)
-    return tagging.tag_regex(store, _terms(spark, base)).distinct()
+    return tagging.tag_regex(store, _terms(spark, base))
 
 
 def tag_skill_aliases(spark: SparkSession, base: str) -> DataFrame:
     store = tables.posting_store(spark, base)
-    return tagging.tag_aliases(store, _terms(spark, base, aliases=True)).distinct()
+    return tagging.tag_aliases(store, _terms(spark, base, aliases=True))
 
 
 def _enrich(spark: SparkSession, base: str, mode: str) -> DataFrame:

@@ -73,7 +73,10 @@ def assert_relationships(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_test_suite(spark: SparkSession, base: str) -> DataFrame:
-    return assertions.model_test_suite(_models(spark, base))
+    """Violations of each of the 26 model tests; any violation fails the run."""
+    suite = write_parquet(assertions.model_test_suite(_models(spark, base)), f"{new_run_dir(spark, 'model_tests')}/suite")
+    assertions.require_passing(suite)
+    return suite
 
 
 # ---------------------------------------------------------------- currency

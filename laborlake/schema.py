@@ -105,4 +105,4 @@ RAW_COLUMNS = POSTING_COLUMNS + ("is_parsed", "ingested_at")
 
 # Landing files are named raw_jobs_<yyyyMMdd_HHmmss>.csv; the name carries the batch time.
 LANDING_NAME_PATTERN = r"^raw_jobs_(\d{8}_\d{6})\.csv$"
-LANDING_NAME_TIME_FORMAT = "yyyyMMdd_HHmmss"
+LANDING_NAME_TIME = r"^(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})$"

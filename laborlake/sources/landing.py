@@ -135,7 +135,7 @@ def land_format(feed: DataFrame, path: str, fmt: str) -> None:
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "json":
-        writer.option("ignoreNullFields", "false").json(path)
+        writer.options(ignoreNullFields="false", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
     else:
         raise ValueError(f"unsupported landing format: {fmt}")
 
