@@ -97,17 +97,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, size, shared, shingle): so many of each set's rarest shingles that similar sets have one in common.
+    """(doc_id, own, size, left, shingle): so many of each set's rarest shingles that similar sets have one in common.
 
-    ``shared`` counts the set's shingles that any other set has too.
+    ``sets`` holds doc_id, its group ``own`` and shingles. All sets order their shingles
+    alike: first those that no other group has, then by the number of holders. ``left``
+    counts the set's shingles from this one on. Two sets have at most the smaller of
+    their ``left`` in common if this is the first shingle that they share.
     """
-    held = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"))
-    ranked = held.join(holders, "shingle").groupBy("doc_id", "size").agg(F.collect_list(F.struct("holders", "shingle")).alias("all"))
+    held = sets.select("doc_id", "own", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = F.when(F.min("own") == F.max("own"), 1).otherwise(F.count("*"))
+    ranked = held.join(held.groupBy("shingle").agg(holders.alias("holders")), "shingle")
+    ranked = ranked.groupBy("doc_id", "own", "size").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("all"))
     needed = F.expr(f"size - (size * {int(percent)} + 99) div 100 + 1").cast("int")
-    shared = F.size(F.filter("all", lambda one: one.holders > 1)).alias("shared")
-    rarest = ranked.select("doc_id", "size", shared, F.explode(F.slice(F.array_sort("all"), F.lit(1), needed)).alias("one"))
-    return rarest.where("one.holders > 1").select("doc_id", "size", "shared", "one.shingle")
+    rarest = ranked.select("doc_id", "own", "size", F.posexplode(F.slice("all", F.lit(1), needed)).alias("place", "one"))
+    return rarest.where("one.holders > 1").select("doc_id", "own", "size", (F.col("size") - F.col("place")).alias("left"), "one.shingle")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -160,17 +163,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     labelled = _with_groups(members, groups)
     outside = labelled.where("own <> centre_own")
     mixed = labelled.join(outside.select("bucket").distinct(), "bucket", "left_semi").select("doc_id", "own").distinct()
-    rarest = _rarest_shingles(sets.join(mixed, "doc_id", "left_semi"), percent).join(mixed, "doc_id")
-    rarest = write_parquet(rarest, f"{folder}/rarest")
+    rarest = write_parquet(_rarest_shingles(sets.join(mixed, "doc_id"), percent), f"{folder}/rarest")
     loose = rarest.join(outside.select("doc_id").distinct(), "doc_id", "left_semi")
-    loose = loose.select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("doc_id", "own", "size", "shared")])
-    common = F.least("a_shared", "shared")  # what two sets have in common is at most that
+    loose = loose.select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("doc_id", "own", "size", "left")])
+    common = F.least("a_left", "left")
     rest = (
-        loose.withColumnRenamed("a_doc_id", "a")
-        .join(rarest, "shingle")
+        loose.join(rarest, "shingle")
         .where("own <> a_own")
         .where(100 * common >= int(percent) * (F.col("a_size") + F.col("size") - common))
-        .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
+        .select(F.least("a_doc_id", "doc_id").alias("a"), F.greatest("a_doc_id", "doc_id").alias("b"))
         .distinct()
     )
     groups = _merged(groups, write_parquet(_confirmed(rest, sets, percent), f"{folder}/last_links"))
