@@ -49,6 +49,27 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {None, *group}
 
 
+def test_groups_among_texts_around_the_limit(spark):
+    rng = random.Random(5)
+    original = words(rng, 200)
+    texts = []
+    for at in range(90):
+        copy = list(original)
+        for place in rng.sample(range(200), 2 + at % 3):
+            copy[place] = f"changed{at}x{place}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group, linked = list(range(90)), 0
+    for a in range(90):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new, linked = max(group[a], group[b]), min(group[a], group[b]), linked + 1
+                group = [new if x == old else x for x in group]
+    assert 100 < linked < 3000 and len(set(group)) > 5
+    found = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=6)) for _ in range(40))
