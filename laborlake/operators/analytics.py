@@ -205,14 +205,15 @@ def filter_options(details: DataFrame) -> DataFrame:
     )
 
 
-def slice_job_details(details: DataFrame, country: str | None = "USA", work_type: str | None = "Remote") -> DataFrame:
-    """Rows whose staged country and work_type equal the selectors exactly;
+def slice_job_details(
+    details: DataFrame, country: str | None = "USA", work_type: str | None = "Remote", job_title: str | None = ALL
+) -> DataFrame:
+    """Rows whose staged country, work_type and job_title equal the selectors exactly;
     None or 'All' switches a selector off. Repeats are kept."""
     out = details
-    if country not in (None, ALL):
-        out = out.where(F.col("country") == F.lit(country))
-    if work_type not in (None, ALL):
-        out = out.where(F.col("work_type") == F.lit(work_type))
+    for name, chosen in (("country", country), ("work_type", work_type), ("job_title", job_title)):
+        if chosen not in (None, ALL):
+            out = out.where(F.col(name) == F.lit(chosen))
     return out
 
 

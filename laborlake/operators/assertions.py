@@ -60,9 +60,20 @@ def repeated_values(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def null_rows(df: DataFrame, col: str) -> DataFrame:
-    """One row: the number of rows where ``col`` is null."""
-    return df.agg(F.count_if(F.col(col).isNull()).alias("null_rows"))
+def null_counts(models: dict[str, DataFrame]) -> list[DataFrame]:
+    """Per model, one aggregation over it: model, column_name, null_rows of each declared-not-null column."""
+    by_model: dict[str, list[str]] = {}
+    for m, c in NOT_NULL_TESTS:
+        by_model.setdefault(m, []).append(c)
+    parts = []
+    for m, cols in by_model.items():
+        counts = models[m].agg(*[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)])
+        rows = [
+            F.struct(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("null_rows"))
+            for i, c in enumerate(cols)
+        ]
+        parts.append(counts.select(F.inline(F.array(*rows))))
+    return parts
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, col: str) -> DataFrame:
@@ -83,11 +94,7 @@ def assert_unique(models: dict[str, DataFrame]) -> DataFrame:
 
 def assert_not_null(models: dict[str, DataFrame]) -> DataFrame:
     """Null counts of every declared-not-null column, zeros included."""
-    parts = [
-        null_rows(models[m], c).select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), "null_rows")
-        for m, c in NOT_NULL_TESTS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, null_counts(models))
 
 
 def assert_relationships(models: dict[str, DataFrame]) -> DataFrame:
@@ -114,22 +121,10 @@ def model_test_suite(models: dict[str, DataFrame]) -> DataFrame:
         .select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit("unique").alias("test"), "violations")
         for m, c in UNIQUE_TESTS
     ]
-    by_model: dict[str, list[str]] = {}
-    for m, c in NOT_NULL_TESTS:
-        by_model.setdefault(m, []).append(c)
-    not_null = []
-    for m, cols in by_model.items():
-        counts = models[m].agg(*[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)])
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit("not_null").alias("test"),
-                    F.col(f"__n{i}").alias("violations"),
-                )
-                for i, c in enumerate(cols)
-            ]
-        )
-        not_null.append(counts.select(F.inline(rows)))
+    not_null = [
+        counts.select("model", "column_name", F.lit("not_null").alias("test"), F.col("null_rows").alias("violations"))
+        for counts in null_counts(models)
+    ]
     rel = [
         orphan_rows(models[m], models[p], c).select(
             F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit("relationships").alias("test"),

@@ -1,5 +1,5 @@
-"""Further dashboard questions over the same marts: employers, remote work, freshness and
-the skill profile of each job title."""
+"""Further dashboard questions over the same marts: employers, remote work, freshness, the
+skill profile of each job title, and the panels of a chosen country, work type and title."""
 
 from __future__ import annotations
 
@@ -76,6 +76,24 @@ def title_top_skills(spark: SparkSession, base: str, k: int = TOP_SKILLS_PER_TIT
     return ranked.where(F.col("skill_rank") <= k).select("job_title", "skill_rank", "skill_name", "job_count")
 
 
+def salary_box_stats_sliced(
+    spark: SparkSession, base: str, country: str = "USA", work_type: str = analytics.ALL, job_title: str = "Database Engineer"
+) -> DataFrame:
+    """Box-plot statistics of one job title's salaries in a country, per work type."""
+    chosen = analytics.slice_job_details(star.job_details(spark, base), country, work_type, job_title)
+    return analytics.salary_box_stats(chosen)
+
+
+def work_type_mix_sliced(spark: SparkSession, base: str, country: str = "USA", work_type: str = analytics.ALL) -> DataFrame:
+    """Postings and share of each work type among a country's postings."""
+    return analytics.work_type_mix(analytics.slice_job_details(star.job_details(spark, base), country, work_type))
+
+
+def top_locations_sliced(spark: SparkSession, base: str, country: str = "USA", work_type: str = "Remote") -> DataFrame:
+    """The 15 locations with the most postings of a country and work type."""
+    return analytics.top_locations(analytics.slice_job_details(star.job_details(spark, base), country, work_type))
+
+
 # ================================================================ reference SQL
 
 COMPANY_DEMAND_SQL = f"""
@@ -113,3 +131,20 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY job_title ORDER BY job_coun
                 AS skill_rank FROM c)
 SELECT job_title, skill_rank, skill_name, job_count FROM r WHERE skill_rank <= {TOP_SKILLS_PER_TITLE}
 """
+
+SALARY_BOX_STATS_SLICED_SQL = star.SALARY_BOX_STATS_SQL.replace(
+    "AS u FROM job_details)", "AS u FROM job_details WHERE country = 'USA' AND job_title = 'Database Engineer')"
+)
+
+WORK_TYPE_MIX_SLICED_SQL = f"""
+WITH {star.MARTS_CTE},
+c AS (SELECT work_type, count(*) AS postings FROM job_details
+      WHERE country = 'USA' AND work_type IS NOT NULL GROUP BY work_type)
+SELECT work_type, postings, postings / sum(postings) OVER () AS share FROM c
+"""
+
+TOP_LOCATIONS_SLICED_SQL = f"""
+WITH {star.MARTS_CTE}
+SELECT city, country, count(*) AS job_count FROM job_details WHERE country = 'USA' AND work_type = 'Remote'
+GROUP BY city, country ORDER BY job_count DESC, city, country LIMIT 15
+"""

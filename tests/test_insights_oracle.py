@@ -1,4 +1,4 @@
-"""Employer, remote-work, freshness and title skill-profile queries against DuckDB statements."""
+"""Employer, remote-work, freshness, title skill-profile and filtered panel queries against DuckDB statements."""
 
 import pytest
 
@@ -10,6 +10,9 @@ CASES = [
     (insights.remote_share_by_country, insights.REMOTE_SHARE_BY_COUNTRY_SQL),
     (insights.title_top_skills, insights.TITLE_TOP_SKILLS_SQL),
     (insights.stale_posting_share, insights.STALE_POSTING_SHARE_SQL),
+    (insights.salary_box_stats_sliced, insights.SALARY_BOX_STATS_SLICED_SQL),
+    (insights.work_type_mix_sliced, insights.WORK_TYPE_MIX_SLICED_SQL),
+    (insights.top_locations_sliced, insights.TOP_LOCATIONS_SLICED_SQL),
 ]
 
 
