@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from laborlake.operators import analytics, assertions, currency, impute, marts, staging
 from laborlake.plans import landing, star
-from laborlake.session import new_run_dir
+from laborlake.session import new_run_dir, work_root
 from laborlake.sources import tables
-from laborlake.sources.output import rename, write_parquet
+from laborlake.sources.output import exists, list_folders, rename, write_parquet
 
 MART_NAMES = ("fct_jobs", "dim_companies", "dim_locations", "dim_skills", "bridge_job_skills")
+_MARTS = "marts"
+_RECORD = "row_counts"
 
 
 def models_of(staged: DataFrame, staged_skills: DataFrame) -> dict[str, DataFrame]:
@@ -30,7 +32,8 @@ def publish_marts(models: dict[str, DataFrame], folder: str) -> DataFrame:
     candidate folder, the 26 model tests run on what was written (and on the
     staging views), and only if all pass is the candidate folder moved to
     ``folder``. Raises ``ModelTestFailure`` otherwise, leaving ``folder``
-    absent. Returns one row per mart with its row count.
+    absent. Returns one row per mart with its row count, which is also written
+    into ``folder`` last: marts without that record are not complete.
     """
     spark = models["fct_jobs"].sparkSession
     candidate = f"{folder.rstrip('/')}-candidate-{uuid.uuid4().hex[:8]}"
@@ -43,7 +46,14 @@ def publish_marts(models: dict[str, DataFrame], folder: str) -> DataFrame:
         published[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows")
         for name in MART_NAMES
     ]
-    return reduce(DataFrame.unionByName, counts)
+    return write_parquet(reduce(DataFrame.unionByName, counts).coalesce(1), f"{folder}/{_RECORD}")
+
+
+def current_marts(spark: SparkSession) -> str | None:
+    """The folder of the marts that ``build_marts`` published last; None before the first."""
+    root = f"{work_root(spark)}/{_MARTS}"
+    complete = [f for f in list_folders(spark, root) if exists(spark, f"{f}/{_RECORD}/_SUCCESS")]
+    return max(complete, default=None)
 
 
 def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -57,7 +67,7 @@ def _models(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 def build_marts(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild all five marts from the stored raw tables after their tests pass."""
-    return publish_marts(_models(spark, base), new_run_dir(spark, "marts"))
+    return publish_marts(_models(spark, base), new_run_dir(spark, _MARTS))
 
 
 def assert_unique(spark: SparkSession, base: str) -> DataFrame:

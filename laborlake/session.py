@@ -54,6 +54,6 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run has used, under the work root, for one job's outputs."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    """A folder no earlier run has used, under the work root, for one job's outputs; later runs sort last."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{work_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"

@@ -120,9 +120,11 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def profile_scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Profiling reader: columns found by header name, every value as text,
-    null-like tokens as null. Adds source_file from the file name."""
-    df = spark.read.options(**_READ_OPTIONS).option("header", "true").option("inferSchema", "false").csv(path)
-    cols = [c for c in df.columns]
+    null-like tokens as null. Adds source_file from the file name. The files of one
+    call share one header; a file whose header differs fails the read."""
+    cols = spark.read.options(**_READ_OPTIONS).option("header", "true").csv(path).columns
+    header = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+    df = spark.read.options(**_READ_OPTIONS).option("header", "true").option("enforceSchema", "false").schema(header).csv(path)
     return df.select(
         F.col("_metadata.file_name").alias("source_file"),
         *[null_like_as_null(F.col(f"`{c}`")).alias(c) for c in cols],

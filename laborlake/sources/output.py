@@ -39,6 +39,14 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     )
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the folders directly inside ``folder``; none if it doesn't exist."""
+    fs, jpath = hadoop_fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a file or folder this job wrote to its published name."""
     fs, jsrc = hadoop_fs(spark, src)

@@ -3,10 +3,13 @@
 import os
 from datetime import datetime
 
+import pytest
+
 from laborlake.functions.casts import is_plain_decimal
 from laborlake.operators import tagging
-from laborlake.plans import flow, landing
+from laborlake.plans import flow, landing, marts_publish
 from laborlake.schema import POSTING_COLUMNS
+from laborlake.session import new_run_dir
 from laborlake.sources import landing as landing_files
 
 SCHEMA = ", ".join(f"{c} string" for c in POSTING_COLUMNS) + ", source_file string, landed_at timestamp_ntz"
@@ -76,3 +79,24 @@ def test_dictionary_of_any_size(spark):
     found = {tuple(r) for r in tagging.tag_regex(texts, terms).collect()}
     assert found == {("j", "Skill11999"), ("j", "C#"), ("j", "Odd"), ("j", "Plus"), (None, "C#")}
     assert {tuple(r) for r in tagging.tag_phrases(texts, terms).collect()} == {("j", "Skill11999")}
+
+
+def test_profile_reader_rejects_files_with_unlike_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("job_id,title\n1,Clerk\n")
+    (tmp_path / "b.csv").write_text("job_id,title\n2,N/A\n")
+    found = landing_files.profile_scan_csv(spark, str(tmp_path)).select("job_id", "title").collect()
+    assert sorted((r.job_id, r.title) for r in found) == [("1", "Clerk"), ("2", None)]
+    (tmp_path / "c.csv").write_text("title,job_id\nCook,3\n")
+    with pytest.raises(Exception, match="header"):
+        landing_files.profile_scan_csv(spark, str(tmp_path)).collect()
+
+
+def test_current_marts_are_the_last_complete_ones(spark, sf0001):
+    marts_publish.build_marts(spark, sf0001)
+    first = marts_publish.current_marts(spark)
+    marts_publish.build_marts(spark, sf0001)
+    second = marts_publish.current_marts(spark)
+    assert first < second
+    spark.range(1).write.parquet(f"{new_run_dir(spark, 'marts')}/fct_jobs")  # a run that was cut short
+    assert marts_publish.current_marts(spark) == second
+    assert set(marts_publish.read_marts(spark, second)) == set(marts_publish.MART_NAMES)
