@@ -17,12 +17,12 @@ from laborlake.schema import POSTING_COLUMNS, RAW_COLUMNS
 def latest_version(lines: DataFrame, key: str = "job_id", order: Sequence[str] = ("landed_at", "source_file")) -> DataFrame:
     """One row per key: the line of the latest arrival by ``order``.
 
-    A grouped max over a struct of (order..., line) so that a key repeated in
-    many files is reduced map-side instead of in one window partition.
+    The latest arrival is found on the key and ``order`` alone and joined back,
+    so whole lines are shuffled once and never aggregated. A key is not null and
+    stands on one line of an arrival at most, as the load constraints demand.
     """
-    payload = [c for c in lines.columns if c != key]
-    ordered = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)], F.struct(*payload).alias("__row"))
-    return lines.groupBy(key).agg(F.max(ordered).alias("__m")).select(key, "__m.__row.*")
+    latest = lines.groupBy(key).agg(F.max(F.struct(*order)).alias("__m")).select(key, "__m.*")
+    return lines.join(latest, [key, *order], "left_semi")
 
 
 def upsert(

@@ -1,8 +1,7 @@
 """Pre-load data quality of landing files, one group per source_file.
 
-All checks of a file are fused into a single grouped aggregation over the
-landing lines, so profiling a feed is one pass and one shuffle whatever
-the number of files. Values are read as the profiling reader sees them:
+All checks of a file but that for repeated ids are fused into a single grouped
+aggregation over the landing lines, whatever the number of files. Values are read as the profiling reader sees them:
 null-like tokens are null (``profile_values``).
 
 Failures block a file: a required column missing, a null job_id or title,
@@ -30,6 +29,29 @@ from laborlake.schema import (
 
 FILE = "source_file"
 AS_OF = "landed_at"
+REPORT_COLUMNS = (
+    FILE,
+    AS_OF,
+    "row_count",
+    "column_count",
+    "required_columns",
+    "missing_columns",
+    "null_rates",
+    "duplicate_job_ids",
+    "invalid_work_types",
+    "invalid_currencies",
+    "checked",
+    "invalid_count",
+    "future_count",
+    "stale_count",
+    "oldest_posted_date",
+    "newest_posted_date",
+    "warnings",
+    "failures",
+    "warning_count",
+    "failure_count",
+    "passed",
+)
 
 
 def profile_values(feed: DataFrame, cols: tuple[str, ...] = POSTING_COLUMNS) -> DataFrame:
@@ -43,7 +65,7 @@ def missing_columns(df: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS)
     return [c for c in required if c not in df.columns]
 
 
-def _rate(nulls: Column, lines: Column) -> Column:
+def null_rate(nulls: Column, lines: Column) -> Column:
     # Exact decimal quotient, rounded half to even to 4 places.
     q = nulls.cast("decimal(20,0)") / lines.cast("decimal(20,0)")
     return F.bround(q, 4).cast("double")
@@ -54,23 +76,23 @@ def _invalid_values(c: str, domain: tuple[str, ...]) -> Column:
     return F.sort_array(F.collect_set(F.when(v.isNotNull() & ~v.isin(*domain), v)))
 
 
-def _distinct_with_null(c: str) -> Column:
-    # Distinct values of c, all nulls counting as one value.
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+def repeated_ids(profiled: DataFrame) -> DataFrame:
+    """Per file: lines beyond the first of each job_id, all nulls counting as one value.
+
+    Counted from (file, job_id) rows of their own, so that no other measure is shuffled once per id.
+    """
+    per_id = profiled.groupBy(FILE, "job_id").agg((F.count(F.lit(1)) - 1).alias("__extra"))
+    return per_id.groupBy(FILE).agg(F.sum("__extra").alias("duplicate_job_ids"))
 
 
 def file_measures(profiled: DataFrame, stale_days: int = STALE_DAYS) -> DataFrame:
-    """One row per landing file with every raw count the checks need."""
+    """One row per landing file with every raw count the checks need, but for repeated ids."""
     cols = [c for c in POSTING_COLUMNS if c in profiled.columns]
     aggs = [
         F.count(F.lit(1)).alias("row_count"),
         F.max(F.col(AS_OF)).alias("as_of"),
     ]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls__{c}") for c in cols]
-    if "job_id" in cols:
-        aggs.append((F.count(F.lit(1)) - _distinct_with_null("job_id")).alias("duplicate_job_ids"))
-    else:
-        aggs.append(F.lit(0).cast("long").alias("duplicate_job_ids"))
     for c, domain, name in (("work_type", WORK_TYPES, "invalid_work_types"), ("currency", CURRENCIES, "invalid_currencies")):
         if c in cols:
             aggs.append(_invalid_values(c, domain).alias(name))
@@ -100,74 +122,73 @@ def file_measures(profiled: DataFrame, stale_days: int = STALE_DAYS) -> DataFram
     return profiled.groupBy(FILE).agg(*aggs)
 
 
-def quality_report(profiled: DataFrame, stale_days: int = STALE_DAYS) -> DataFrame:
-    """The full per-file quality report.
+def judge(measures: DataFrame, stale_days: int = STALE_DAYS) -> DataFrame:
+    """Reports from per-file measures: adds warnings, failures, their counts and passed.
 
-    Columns: source_file, landed_at, row_count, column_count,
-    required_columns, missing_columns, null_rates, duplicate_job_ids,
-    invalid_work_types, invalid_currencies, checked, invalid_count,
-    future_count, stale_count, oldest_posted_date, newest_posted_date,
-    warnings, failures (message arrays), warning_count, failure_count, passed.
+    ``measures`` holds the report's other columns and ``critical_nulls``, the
+    number of nulls in job_id and title.
     """
-    cols = [c for c in POSTING_COLUMNS if c in profiled.columns]
-    missing = missing_columns(profiled)
-    m = file_measures(profiled, stale_days)
-    rates = {c: _rate(F.col(f"nulls__{c}"), F.col("row_count")) for c in cols}
-    rate_map = F.create_map(*[x for c in cols for x in (F.lit(c), rates[c])])
+    high_nulls = F.transform(
+        F.filter(F.map_entries("null_rates"), lambda e: e["value"] >= F.lit(NULL_RATE_WARN_AT)),
+        lambda e: F.format_string("high null rate in %s: %.4f", e["key"], e["value"]),
+    )
 
-    def flag(cond: Column, message: Column) -> Column:
-        return F.when(cond, message)
+    def listed(message: str, values: str) -> Column:
+        return F.when(F.size(values) > 0, F.concat(F.lit(f"{message}: "), F.array_join(values, ", ")))
 
-    warn_items = [
-        flag(rates[c] >= F.lit(NULL_RATE_WARN_AT), F.format_string(f"high null rate in {c}: %.4f", rates[c]))
-        for c in cols
-    ]
-    warn_items += [
-        flag(F.size("invalid_currencies") > 0,
-             F.concat(F.lit("invalid currencies: "), F.array_join("invalid_currencies", ", "))),
-        flag(F.col("invalid_count") > 0, F.format_string("invalid posted_date values: %d", "invalid_count")),
-        flag(F.col("future_count") > 0, F.format_string("future posted_date values: %d", "future_count")),
-        flag(F.col("stale_count") > 0,
-             F.format_string(f"posted_date older than {stale_days} days: %d", "stale_count")),
-    ]
-    null_critical = [F.col(f"nulls__{c}") for c in CRITICAL_COLUMNS if c in cols]
-    any_null_critical = F.lit(False)
-    for n in null_critical:
-        any_null_critical = any_null_critical | (n > 0)
-    fail_items = [
-        flag(F.lit(bool(missing)), F.lit("missing required columns: " + ", ".join(missing))),
-        flag(any_null_critical, F.lit("null values in job_id or title")),
-        flag(F.col("duplicate_job_ids") > 0, F.format_string("duplicate job_id lines: %d", "duplicate_job_ids")),
-        flag(F.size("invalid_work_types") > 0,
-             F.concat(F.lit("invalid work types: "), F.array_join("invalid_work_types", ", "))),
-    ]
-    warnings = F.array_compact(F.array(*warn_items))
-    failures = F.array_compact(F.array(*fail_items))
-    return m.select(
-        FILE,
-        F.col("as_of").alias(AS_OF),
-        "row_count",
-        F.lit(len(cols)).cast("long").alias("column_count"),
-        F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]).alias("required_columns"),
-        F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
-        rate_map.alias("null_rates"),
-        F.col("duplicate_job_ids").cast("long").alias("duplicate_job_ids"),
-        "invalid_work_types",
-        "invalid_currencies",
-        "checked",
-        "invalid_count",
-        "future_count",
-        "stale_count",
-        "oldest_posted_date",
-        "newest_posted_date",
-        warnings.alias("warnings"),
-        failures.alias("failures"),
-        F.size(warnings).cast("int").alias("warning_count"),
-        F.size(failures).cast("int").alias("failure_count"),
-        (F.size(failures) == 0).alias("passed"),
+    def counted(message: str, number: str) -> Column:
+        return F.when(F.col(number) > 0, F.format_string(f"{message}: %d", number))
+
+    other_warnings = F.array(
+        listed("invalid currencies", "invalid_currencies"),
+        counted("invalid posted_date values", "invalid_count"),
+        counted("future posted_date values", "future_count"),
+        counted(f"posted_date older than {stale_days} days", "stale_count"),
+    )
+    failures = F.array(
+        listed("missing required columns", "missing_columns"),
+        F.when(F.col("critical_nulls") > 0, F.lit("null values in job_id or title")),
+        counted("duplicate job_id lines", "duplicate_job_ids"),
+        listed("invalid work types", "invalid_work_types"),
+    )
+    return (
+        measures.withColumns(
+            {
+                "required_columns": F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]),
+                "warnings": F.concat(high_nulls, F.array_compact(other_warnings)),
+                "failures": F.array_compact(failures),
+            }
+        )
+        .withColumns({"warning_count": F.size("warnings"), "failure_count": F.size("failures")})
+        .withColumn("passed", F.col("failure_count") == 0)
+        .select(*REPORT_COLUMNS)
     )
 
 
+def quality_report(profiled: DataFrame, stale_days: int = STALE_DAYS) -> DataFrame:
+    """The full report of each file (``REPORT_COLUMNS``); every file has the frame's columns."""
+    cols = [c for c in POSTING_COLUMNS if c in profiled.columns]
+    m = file_measures(profiled, stale_days)
+    if "job_id" in cols:
+        m = m.join(repeated_ids(profiled), FILE)
+    else:
+        m = m.withColumn("duplicate_job_ids", F.lit(0).cast("long"))
+    rates = [x for c in cols for x in (F.lit(c), null_rate(F.col(f"nulls__{c}"), F.col("row_count")))]
+    critical = F.lit(0)
+    for c in CRITICAL_COLUMNS:
+        if c in cols:
+            critical = critical + F.col(f"nulls__{c}")
+    measures = m.withColumnRenamed("as_of", AS_OF).withColumns(
+        {
+            "column_count": F.lit(len(cols)).cast("long"),
+            "missing_columns": F.array(*[F.lit(c) for c in missing_columns(profiled)]).cast("array<string>"),
+            "null_rates": F.create_map(*rates),
+            "critical_nulls": critical,
+        }
+    )
+    return judge(measures, stale_days)
+
+
 def gate_verdicts(report: DataFrame) -> DataFrame:
     """Per file: passed, failure_count and duplicate_job_ids from its report."""
     return report.select(FILE, "passed", F.col("failure_count").cast("int"), "duplicate_job_ids")
@@ -191,7 +212,7 @@ def null_profile(profiled: DataFrame) -> DataFrame:
         *[F.count_if(F.col(c).isNull()).alias(c) for c in cols],
     )
     long = m.unpivot([FILE, "lines"], cols, "column_name", "nulls")
-    rate = _rate(F.col("nulls"), F.col("lines"))
+    rate = null_rate(F.col("nulls"), F.col("lines"))
     return long.select(FILE, "column_name", rate.alias("null_rate"), (rate >= F.lit(NULL_RATE_WARN_AT)).alias("warns"))
 
 
@@ -206,9 +227,7 @@ def critical_null_check(profiled: DataFrame) -> DataFrame:
 
 def duplicate_job_ids(profiled: DataFrame) -> DataFrame:
     """Per file: lines beyond the first per job_id (nulls alike); fails above 0."""
-    out = profiled.groupBy(FILE).agg(
-        (F.count(F.lit(1)) - _distinct_with_null("job_id")).cast("long").alias("duplicates")
-    )
+    out = repeated_ids(profiled).withColumnRenamed("duplicate_job_ids", "duplicates")
     return out.withColumn("fails", F.col("duplicates") > 0)
 
 

@@ -117,7 +117,8 @@ def freshness_gate(spark: SparkSession, base: str) -> DataFrame:
 
     A file whose name has no time has no load delay.
     """
-    m = quality.file_measures(profiled_feed(spark, base), STALE_DAYS)
+    feed = profiled_feed(spark, base)
+    m = quality.file_measures(feed, STALE_DAYS).join(quality.repeated_ids(feed), "source_file")
     stamp = F.regexp_extract("source_file", LANDING_NAME_PATTERN, 1)
     named = F.regexp_replace(stamp, LANDING_NAME_TIME, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
 
@@ -154,17 +155,19 @@ def quarantine_rows(spark: SparkSession, base: str) -> DataFrame:
     ).unionByName(held.select("source_file", "job_id", "reasons", F.lit(True).alias("quarantined")))
 
 
-def upserted_state(spark: SparkSession, base: str, gate: DataFrame | None = None) -> DataFrame:
-    """The stored raw postings after every loadable landing file, as a lazy frame.
-
-    A file is loadable when it meets the load constraints and, if ``gate``
-    verdicts are given, passed the quality gate.
-    """
-    lines = loadable_lines(spark, base)
-    ok = landing.landing_constraints(lines).where("loadable").select("source_file")
+def loadable_files(spark: SparkSession, base: str, gate: DataFrame | None = None) -> DataFrame:
+    """The source_file values that meet the load constraints and, if ``gate`` verdicts are given, passed the gate."""
+    ok = landing.landing_constraints(loadable_lines(spark, base)).where("loadable").select("source_file")
     if gate is not None:
         ok = ok.join(gate.where("passed").select("source_file"), "source_file", "left_semi")
-    return merge.replay(tables.posting_store(spark, base), lines, ok)
+    return ok
+
+
+def upserted_state(spark: SparkSession, base: str, gate: DataFrame | None = None) -> DataFrame:
+    """The stored raw postings after every file of ``loadable_files``, as a lazy frame."""
+    return merge.replay(
+        tables.posting_store(spark, base), loadable_lines(spark, base), loadable_files(spark, base, gate)
+    )
 
 
 def upsert_postings(spark: SparkSession, base: str) -> DataFrame:
