@@ -142,19 +142,22 @@ def top_locations(details: DataFrame, k: int = 15) -> DataFrame:
 
 
 def salary_box_stats(details: DataFrame) -> DataFrame:
-    """Box-plot statistics of salary_midpoint per (job_title, work_type).
+    """Box-plot statistics of salary_midpoint per (job_title, work_type)."""
+    keys = ["job_title", "work_type"]
+    return box_stats(frequency_table(details, keys, "salary_midpoint"), keys)
+
+
+def box_stats(freq: DataFrame, keys: list[str]) -> DataFrame:
+    """Box-plot statistics per group of a ``frequency_table`` of money values.
 
     Quartiles are continuous percentiles (rank p*(n-1), linear); whiskers are
     the most extreme values within 1.5 IQR of the box; outliers lie beyond
-    the whiskers, which is the same as beyond the 1.5 IQR fences. Everything
-    is computed from a frequency table of (group, value) counts, whose
+    the whiskers, which is the same as beyond the 1.5 IQR fences. The table's
     shuffle is keyed by the value too, so a hot group is spread over many
-    tasks; a null work_type is a group of its own. Comparisons run on exact
+    tasks; a null key is a group of its own. Comparisons run on exact
     fixed-point units.
     """
-    keys = ["job_title", "work_type"]
     unit = float(10**MONEY_SCALE)
-    freq = frequency_table(details, keys, "salary_midpoint")
     u, c = F.col("__u"), F.col("__c")
     stats = (
         freq.groupBy(*keys)

@@ -14,6 +14,7 @@ from laborlake.sources.output import exists, list_files, rename
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
+        T.StructField("board", T.StringType()),
         T.StructField("generated_at", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("column_count", T.LongType()),
@@ -44,11 +45,16 @@ REPORT_SCHEMA = T.StructType(
 
 
 def report_documents(report: DataFrame) -> DataFrame:
-    """The report rows shaped as the JSON document, plus the file name to publish."""
+    """The report rows shaped as the JSON document, plus the file name to publish.
+
+    Reports on files of several job boards name the file's ``board`` too.
+    """
+    board = ["board"] if "board" in report.columns else []
     stem = F.regexp_replace(F.col("source_file"), r"\.[^.]*$", "")
     return report.select(
         F.concat(stem, F.lit("_quality.json")).alias("report_name"),
         F.col("source_file").alias("file_path"),
+        *board,
         F.date_format(F.col("landed_at"), "yyyy-MM-dd'T'HH:mm:ss").alias("generated_at"),
         "row_count",
         "column_count",

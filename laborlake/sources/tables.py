@@ -38,6 +38,12 @@ def posting_feed(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def board_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of job boards' files: source_file, board, landed_at and the named values ``fields``."""
+    df = read_table(spark, base, "board_feed")
+    return df.select("source_file", "board", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), "fields")
+
+
 def skill_terms(spark: SparkSession, base: str) -> DataFrame:
     """The skill dictionary (term_id, skill_name, skill_category, aliases)."""
     return read_table(spark, base, "skill_terms")

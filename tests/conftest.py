@@ -6,7 +6,7 @@ import pytest
 
 from laborlake.session import build_session
 
-TABLES = ("posting_feed", "posting_store", "job_skill_store", "skill_terms", "fx_rates")
+TABLES = ("posting_feed", "posting_store", "job_skill_store", "skill_terms", "fx_rates", "board_feed")
 
 
 def data_root() -> str:
