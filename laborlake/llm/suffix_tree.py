@@ -28,7 +28,9 @@ FREQUENT = 5e-6
 
 # Bytes that UTF-8 never has mark a text's start and end.
 _START, _END = b"\xfe" * DEPTH, b"\xff"
-_PIECE = 1 << 22
+# Bytes of text whose grams a task holds at once: counting merges them into its totals, scoring needs several arrays of them.
+_COUNTED_PIECE = 1 << 22
+_SCORED_PIECE = 1 << 20
 
 
 def _encoded(text: str | None) -> bytes:
@@ -44,13 +46,13 @@ def _grams(texts: list[bytes]) -> np.ndarray:
     return grams[grams & 255 != _START[0]]
 
 
-def _pieces(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """``texts`` in runs of about four million bytes."""
+def _pieces(texts: list[bytes], most: int) -> Iterator[list[bytes]]:
+    """``texts`` in runs of about ``most`` bytes."""
     piece, size = [], 0
     for text in texts:
         piece.append(text)
         size += len(text)
-        if size >= _PIECE:
+        if size >= most:
             yield piece
             piece, size = [], 0
     if piece:
@@ -61,7 +63,7 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each gram occurs in the partition."""
     grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
-        for piece in _pieces([_encoded(x.as_py()) for x in batch.column("text")]):
+        for piece in _pieces([_encoded(x.as_py()) for x in batch.column("text")], _COUNTED_PIECE):
             new, n = np.unique(_grams(piece), return_counts=True)
             both, at = np.unique(np.concatenate([grams, new]), return_inverse=True)
             grams, counts = both, np.bincount(at, np.concatenate([counts, n])).astype(np.int64)
@@ -182,7 +184,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 rare.append([word for word, _ in others])
                 rare_counts.append([n for _, n in others])
             scores = []
-            for piece in _pieces([_encoded(text) for text in texts]):
+            for piece in _pieces([_encoded(text) for text in texts], _SCORED_PIECE):
                 grams, at = np.unique(_grams(piece), return_inverse=True)
                 starts = np.cumsum([0, *[len(text) + 1 for text in piece[:-1]]])
                 scores.extend(np.add.reduceat(model.log_probability(grams)[at], starts))
