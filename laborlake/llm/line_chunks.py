@@ -1,4 +1,4 @@
-"""Removal of repeated line chunks whose boundaries depend on their content alone."""
+"""Removal of passages, as runs of whole lines, that an earlier document has."""
 
 from __future__ import annotations
 
@@ -8,86 +8,79 @@ from pyspark.sql import functions as F
 from laborlake.llm.rows import with_value
 from laborlake.sources.tables import read_table
 
-# Between shorter lines, one of so many line ends is a chunk boundary on average.
-MEAN_LINES = 2
-# A line of so many words is a chunk of its own.
-LONG_LINE = 50
+# A passage of so many words is removed where it is repeated.
+LEAST_WORDS = 50
 
 
-def _is_long(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "))) >= LONG_LINE - 1
+def _windows(docs: DataFrame) -> DataFrame:
+    """The shortest runs of lines with 50 words from any line's start on, or back from any line's end.
 
-
-def _with_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with __chunks: the text's chunks in order, each with its text and whether it may be removed.
-
-    A rolling hash over the hashes of each line and the one before decides whether a
-    chunk ends there, so a passage is cut alike wherever it stands.
+    Returns doc_id, row, first and last line, counted from 1, and the run's digest. Every
+    line of a longer passage is in a window that lies within the passage, so two texts
+    share a passage exactly where they share windows. Their number grows with the lines.
     """
-    lines = with_value(docs, "__lines", F.split("text", "\n"))
-    hashed = F.transform("__lines", lambda line: F.struct(F.xxhash64(line).alias("hash"), _is_long(line).alias("long")))
-    lines = with_value(lines, "__hashed", hashed)
+    lines = with_value(docs.select("doc_id", "text", _row().alias("row")), "lines", F.split("text", "\n")).drop("text")
+    own_words = F.transform("lines", lambda line, at: F.array_repeat(at + 1, F.regexp_count(line, F.lit(r"\S+"))))
+    lines = with_value(lines, "line_of", F.flatten(own_words))
+
+    def line_of(word: Column) -> Column:
+        return F.get("line_of", word)
 
-    def ends(at: Column) -> Column:
-        def line(i: Column) -> Column:
-            return F.try_element_at("__hashed", i)
+    def at_line_end(word: Column) -> Column:
+        last = word + (LEAST_WORDS - 1)
+        return ~line_of(word - 1).eqNullSafe(line_of(word)) | ~line_of(last + 1).eqNullSafe(line_of(last))
 
-        rolling = F.xxhash64(F.when(at > 1, line(F.greatest(at - 1, F.lit(1)))["hash"]), line(at)["hash"])
-        after = F.coalesce(line(at + 1)["long"], F.lit(True))  # the last line ends a chunk, too
-        return line(at)["long"] | after | (F.pmod(rolling, F.lit(MEAN_LINES)) == 0)
+    # First and last line as one number, as only plain numbers are told apart by hashing.
+    def lines_from(word: Column) -> Column:
+        return F.shiftleft(line_of(word).cast("long"), 32) + line_of(word + (LEAST_WORDS - 1))
 
-    numbers = F.when(F.size("__lines") > 0, F.sequence(F.lit(1), F.size("__lines")))
-    cut = with_value(lines, "__ends", F.filter(numbers, ends))
+    starts = F.when(F.size("line_of") >= LEAST_WORDS, F.sequence(F.lit(0), F.size("line_of") - LEAST_WORDS))
+    found = lines.select("doc_id", "row", "lines", F.explode(F.array_distinct(F.transform(F.filter(starts, at_line_end), lines_from))).alias("both"))
+    first, last = F.shiftright("both", 32).cast("int"), F.col("both").bitwiseAND(F.lit(2**32 - 1)).cast("int")
+    run = F.concat_ws("\n", F.slice("lines", first, last - first + 1))
+    return found.select("doc_id", "row", first.alias("first"), last.alias("last"), F.unhex(F.sha2(run.cast("binary"), 256)).alias("digest"))
 
-    def chunk(end: Column, i: Column) -> Column:
-        start = F.when(i > 0, F.element_at("__ends", F.greatest(i, F.lit(1)))).otherwise(0) + 1
-        own = F.slice("__lines", start, end - start + 1)
-        removable = (end > start) | F.element_at("__hashed", end)["long"]
-        return F.struct(F.concat_ws("\n", own).alias("text"), removable.alias("removable"))
 
-    return with_value(cut, "__chunks", F.transform("__ends", chunk)).drop("__lines", "__hashed", "__ends")
+def _row() -> Column:
+    """Tells rows that repeat a doc_id apart by their texts."""
+    return F.xxhash64("text")
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` without the line chunks that an earlier document has, and with removed_chunks, their number.
+    """``docs`` without the passages that an earlier document has, and with removed_chunks, the number of lines removed.
 
-    Chunks are runs of lines, or single lines of 50 words or more; shorter single
-    lines always stay. Of equal chunks the first one in the document with the smallest
-    doc_id stays. Chunks are found by hash, and their bytes are compared before any
-    is removed. Other text is not changed; n_chars follows the text if ``docs`` has it.
+    A passage is a run of neighbouring lines with 50 words or more in all, also a single
+    line. It goes if a document with a smaller doc_id has the same lines in the same
+    order, or the same document has them further up. Shorter runs stay, and some
+    document keeps every line. Runs are compared by the SHA-256 digest of their bytes.
+    Other text is not changed; n_chars follows the text if ``docs`` has it.
 
     Null and empty texts stay as they are, and so do rows without a doc_id, which make
-    no other row lose anything. Rows that repeat a doc_id are one document.
+    no other row lose anything. Rows that repeat a doc_id take nothing from each other.
     """
-    cut = _with_chunks(docs.select("doc_id", "text").where("doc_id is not null"))
-    hashed = with_value(cut, "__hashes", F.transform("__chunks", lambda c: F.xxhash64(c["text"])))
-    chunks = hashed.select("doc_id", "__hashes", F.posexplode("__chunks").alias("at", "chunk")).where("chunk.removable")
-    hash_of = F.element_at("__hashes", F.col("at") + 1)
-    chunks = chunks.select(
-        "doc_id", "at", hash_of.alias("hash"), (F.array_position("__hashes", hash_of) == F.col("at") + 1).alias("first"), "chunk.text"
+    windows = _windows(docs.where("doc_id is not null"))
+    keepers = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "last")).alias("keeper"), F.count("*").alias("n")).where("n > 1")
+    extra = windows.join(keepers, "digest").where(
+        "doc_id > keeper.doc_id or (doc_id = keeper.doc_id and row = keeper.row and first > keeper.last)"
     )
-    repeated = chunks.groupBy("hash", "text").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
-    extra = chunks.drop("text").join(repeated, "hash").where("not (first and doc_id = keeper)")
-    extra = extra.groupBy("doc_id").agg(F.collect_set(F.struct("at", "text")).alias("__extra"))
-
-    joined = _with_chunks(docs.join(extra, "doc_id", "left"))
-
-    def is_extra(chunk: Column, at: Column) -> Column:
-        return F.array_contains("__extra", F.struct(at.alias("at"), chunk["text"].alias("text")))
-
-    joined = with_value(joined, "__kept", F.filter("__chunks", lambda chunk, at: ~is_extra(chunk, at)))
-    removed = F.when(F.col("__extra").isNull(), 0).otherwise(F.size("__chunks") - F.size("__kept"))
-    text = F.when(removed > 0, F.concat_ws("\n", F.transform("__kept", lambda c: c["text"]))).otherwise(F.col("text"))
+    extra = extra.groupBy("doc_id", "row").agg(F.flatten(F.collect_list(F.sequence("first", "last"))).alias("__extra"))
+
+    joined = docs.withColumn("__row", _row()).join(extra.withColumnRenamed("row", "__row"), ["doc_id", "__row"], "left")
+    joined = with_value(joined, "__lines", F.when(F.col("__extra").isNotNull(), F.split("text", "\n")))
+    joined = with_value(joined, "__kept", F.array_except(F.sequence(F.lit(1), F.size("__lines")), "__extra"))
+    removed = F.when(F.col("__extra").isNull(), 0).otherwise(F.size("__lines") - F.size("__kept"))
+    left = F.concat_ws("\n", F.transform("__kept", lambda at: F.element_at("__lines", at)))
+    text = F.when(F.col("__extra").isNull(), F.col("text")).otherwise(left)
     columns = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return joined.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns], removed.alias("removed_chunks"))
 
 
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
-    """All documents without chunks of lines that an earlier document has."""
+    """All documents without passages that an earlier document has."""
     return drop_repeated_chunks(read_table(spark, base, "documents"))
 
 
 def keep_new_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated chunks; documents that had nothing else go, with no other."""
+    """``docs`` without repeated passages; documents that had nothing else go, with no other."""
     cleaned = drop_repeated_chunks(docs)
-    return cleaned.where("removed_chunks = 0 or trim(text) <> ''").select(*docs.columns)
+    return cleaned.where(r"removed_chunks = 0 or text rlike r'\S'").select(*docs.columns)

@@ -98,7 +98,35 @@ def test_shifted_passage_is_cut_alike(spark):
     lines = [f"line number {i} of the passage" for i in range(40)]
     docs = documents(spark, ["\n".join(["a", *lines]), "\n".join(["b", "c", "d", *lines, "e"])])
     left = line_chunks.drop_repeated_chunks(docs).where("doc_id = 1").first().text.split("\n")
-    assert {"b", "c", "d", "e"} <= set(left) and len(left) < 30
+    assert left == ["b", "c", "d", "e"]
+
+
+def test_passages_of_short_lines_go(spark):
+    rng = random.Random(6)
+    pool = [" ".join(words(rng, n)) for n in (0, 1, 9, 20, 30, 30, 49, 50, 70)]
+    passages = [rng.choices(pool, k=rng.randint(1, 5)) for _ in range(12)]
+    texts = [[line for p in rng.choices(passages, k=3) for line in [*p, " ".join(words(rng, 8))]] for _ in range(40)]
+    texts += [[pool[4], pool[5]] * 3, ["new", pool[4], pool[5], "other"]]
+
+    def runs(lines):
+        """Every run of lines with 50 words or more that has words in its first and last line."""
+        for a in range(len(lines)):
+            for b in range(a, len(lines)):
+                if lines[a] and lines[b] and len(" ".join(lines[a : b + 1]).split()) >= 50:
+                    yield a, b, tuple(lines[a : b + 1])
+
+    seen, expected = set(), []
+    for lines in texts:
+        own, gone = {}, set()
+        for a, b, run in runs(lines):
+            own.setdefault(run, b)
+            if run in seen or a > own[run]:
+                gone |= set(range(a, b + 1))
+        seen |= own.keys()
+        expected.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)))
+    found = line_chunks.drop_repeated_chunks(documents(spark, ["\n".join(lines) for lines in texts])).orderBy("doc_id").collect()
+    assert [(r.text, r.removed_chunks) for r in found] == expected
+    assert expected[-1] == ("new\nother", 2)
 
 
 def test_items_inside_long_documents(spark):
