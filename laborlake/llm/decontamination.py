@@ -1,4 +1,4 @@
-"""Documents that contain benchmark items, by size-partitioned MinHash containment search."""
+"""Documents that contain benchmark items, by an exact search for the items' word shingles."""
 
 from __future__ import annotations
 
@@ -14,117 +14,70 @@ from laborlake.sources.tables import read_table
 
 WORDS = 5
 PERCENT = 80
-# A window holds an item of its size class with a Jaccard similarity of 0.19 at least,
-# so 64 coordinates miss it about once in a million.
-COORDINATES = 64
-WINDOW_BLOCKS = 4
-# Bits of the filter that tells tasks which signature values occur in any item: 16 MB whatever the items' number.
+# Bits of the filter that tells tasks which shingles occur in any item: 16 MB whatever the items' number.
 FILTER_BITS = 27
 
-_FACTORS = np.random.default_rng(7).integers(1, 2**32, COORDINATES, np.uint64).astype(np.uint32) | np.uint32(1)
-_OFFSETS = np.random.default_rng(8).integers(1, 2**32, COORDINATES, np.uint64).astype(np.uint32)
-_KEY = np.uint64(0x9E3779B97F4A7C15)
 
-
-def _block_minima(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Each MinHash coordinate's minimum over each block of ``size`` shingles; the last block may be shorter."""
-    values = (hashes >> np.uint64(32)).astype(np.uint32)
-    values = np.append(values, np.repeat(values[-1:], -len(values) % size))
-    by_place = np.ascontiguousarray(values.reshape(-1, size).T)
-    least = np.full((COORDINATES, by_place.shape[1]), np.iinfo(np.uint32).max, np.uint32)
-    for row in by_place:
-        np.minimum(least, (row ^ _OFFSETS[:, None]) * _FACTORS[:, None], out=least)
-    return least
-
-
-def _keys(minima: np.ndarray, size_class: int) -> np.ndarray:
-    """One 64-bit key for each coordinate's value in a size class."""
-    salt = np.arange(COORDINATES, dtype=np.uint64) + np.uint64(COORDINATES * (size_class + 1))
-    keys = (minima.astype(np.uint64) | (salt << np.uint64(32))[:, None]) * _KEY
-    return keys ^ (keys >> np.uint64(32))
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's distinct shingles; items of fewer than five words have none."""
+    for batch in batches:
+        words = [plain_words(text.as_py()) for text in batch.column("text")]
+        sets = [np.unique(shingle_hashes(x, WORDS)).view(np.int64) if len(x) >= WORDS else [] for x in words]
+        yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array(sets, pa.list_(pa.int64()))], ["item_id", "shingles"])
 
 
-def _item_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingles_like_items(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each document that pass the filter, for documents that have any."""
     for batch in batches:
-        ids, classes, sets, keys = [], [], [], []
-        for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text")):
-            words = plain_words(text.as_py())
-            if len(words) >= WORDS:
-                found = np.unique(shingle_hashes(words, WORDS))
-                size_class = len(found).bit_length() - 1
-                ids.append(item)
-                classes.append(size_class)
-                sets.append(found.view(np.int64))
-                keys.append(_keys(_block_minima(found, len(found)), size_class)[:, 0].view(np.int64))
-        lists = pa.list_(pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(classes, pa.int32()), pa.array(sets, lists), pa.array(keys, lists)],
-            ["item_id", "size_class", "item_shingles", "keys"],
-        )
-
-
-def _windows_like_items(batches: Iterator[pa.RecordBatch], classes: list[int], known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Windows that have a signature value of some item: doc_id, their shingles, and the keys found."""
-    for batch in batches:
-        ids, windows, keys = [], [], []
+        ids, sets = [], []
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             words = plain_words(text.as_py())
             if len(words) < WORDS:
                 continue
             hashes = shingle_hashes(words, WORDS)
-            minima, level = _block_minima(hashes, 1 << classes[0]), classes[0]
-            for size_class in classes:
-                while level < size_class:
-                    minima, level = np.minimum(minima[:, ::2], np.append(minima, minima[:, -1:], axis=1)[:, 1::2][:, : (minima.shape[1] + 1) // 2]), level + 1
-                spread = minima
-                for _ in range(min(WINDOW_BLOCKS, minima.shape[1]) - 1):
-                    spread = np.minimum(spread[:, :-1], minima[:, -spread.shape[1] + 1 :])
-                found = _keys(spread, size_class)
-                at = found >> np.uint64(64 - FILTER_BITS)
-                hit = (known[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1
-                for window in np.flatnonzero(hit.any(axis=0)):
-                    start = int(window) << size_class
-                    ids.append(doc)
-                    windows.append(np.unique(hashes[start : start + (WINDOW_BLOCKS << size_class)]).view(np.int64))
-                    keys.append(found[hit[:, window] > 0, window].view(np.int64))
-        lists = pa.list_(pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(windows, lists), pa.array(keys, lists)], ["doc_id", "window", "keys"])
+            at = hashes >> np.uint64(64 - FILTER_BITS)
+            hit = (known[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1
+            if hit.any():
+                ids.append(doc)
+                sets.append(np.unique(hashes[hit > 0]).view(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "found"])
 
 
 def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Which ``items`` (item_id, text) occur in a passage of which ``docs``: doc_id, item_id, contained.
+    """Which ``items`` (item_id, text) occur in which ``docs``: doc_id, item_id, contained.
 
-    An item occurs if a passage of up to four times its length has at least 80 % of its
-    distinct five-word shingles; ``contained`` is the largest such share. Words are
-    compared in lower case and without punctuation. Items are partitioned by size, and
-    each document is searched in windows that fit each size present.
+    An item occurs if the document has at least 80 % of its distinct five-word shingles,
+    wherever they stand; ``contained`` is that share. Words are compared in lower case
+    and without punctuation. A document with 80 % of an item's shingles has one at least
+    of any 20 % and one more, so only pairs that share one of these are compared in
+    full. They are the ones that the fewest items have.
 
     Items of fewer than five words occur nowhere, as do null and empty ones; such
-    documents contain nothing. Rows without an id are left out. Rows that repeat an id
-    count as one document or item.
+    documents contain nothing. Rows without an id are left out. Of rows that repeat an
+    id, the pair with the largest share counts.
     """
-    spark = docs.sparkSession
     texts = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null")
-    signed = texts.mapInArrow(_item_signatures, "item_id long, size_class int, item_shingles array<long>, keys array<long>")
-    classes = sorted(row.size_class for row in signed.select("size_class").distinct().collect())
-    if not classes:
-        return spark.createDataFrame([], "doc_id long, item_id long, contained double")
-
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    bits = signed.select(F.explode("keys").alias("key")).select((F.shiftright(place, 3)).alias("byte"), F.expr("1").alias("one"), place.alias("place"))
+    sets = texts.mapInArrow(_item_shingles, "item_id long, shingles array<long>")
+    single = sets.select("item_id", F.xxhash64("shingles").alias("row"), F.explode("shingles").alias("shingle")).distinct()
+    owners = single.groupBy("shingle").agg(F.count("*").alias("owners"))
+    by_rarity = F.array_sort(F.collect_list(F.struct("owners", "shingle")))["shingle"]
+    wanted = single.join(owners, "shingle").groupBy("item_id", "row").agg(by_rarity.alias("wanted"))
+    needed = F.ceil(F.size("wanted") * PERCENT / 100).cast("int")
+    keys = wanted.select("item_id", "wanted", F.explode(F.slice("wanted", 1, F.size("wanted") - needed + 1)).alias("key"))
+
+    place = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
+    bits = owners.select(F.shiftright(place, 3).alias("byte"), place.alias("place"))
     bits = bits.groupBy("byte").agg(F.bit_or(F.expr("shiftleft(1, cast(place & 7 as int))")).alias("bits")).collect()
     known = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     known[[row.byte for row in bits]] = [row.bits for row in bits]
-    shared = spark.sparkContext.broadcast(known)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    windows = rows.mapInArrow(lambda x: _windows_like_items(x, classes, shared.value), "doc_id long, window array<long>, keys array<long>")
-    candidates = windows.select("doc_id", "window", F.explode("keys").alias("key")).join(
-        signed.select("item_id", "item_shingles", F.explode("keys").alias("key")), "key"
-    )
-    common = F.size(F.array_intersect("window", "item_shingles"))
-    found = candidates.where(100 * common >= PERCENT * F.size("item_shingles"))
-    return found.groupBy("doc_id", "item_id").agg(F.max(common / F.size("item_shingles")).alias("contained"))
+    found = rows.mapInArrow(lambda x: _shingles_like_items(x, shared.value), "doc_id long, found array<long>")
+    candidates = found.select("doc_id", "found", F.explode("found").alias("key")).join(keys, "key")
+    common = F.size(F.array_intersect("found", "wanted"))
+    leaks = candidates.where(100 * common >= PERCENT * F.size("wanted"))
+    return leaks.groupBy("doc_id", "item_id").agg(F.max(common / F.size("wanted")).alias("contained"))
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

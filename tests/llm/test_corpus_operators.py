@@ -138,11 +138,28 @@ def test_items_inside_long_documents(spark):
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)] + [(9, "too short"), (10, None)], "item_id long, text string")
     docs = documents(spark, texts)
     found = {(r.doc_id, r.item_id): r.contained for r in decontamination.contained_items(docs, benchmark).collect()}
-    assert found == {(i, i): 1.0 for i in range(4)}
-    assert {r.doc_id for r in decontamination.without_items(docs, benchmark).collect()} == {4, 5, 6, 7}
+    assert found == {(i, i): 1.0 for i in range(4)} | {(5, 2): 22 / 26}
+    assert {r.doc_id for r in decontamination.without_items(docs, benchmark).collect()} == {4, 6, 7}
     assert decontamination.contained_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_scattered_items_match_plain_sets(spark):
+    rng = random.Random(8)
+    opening = words(rng, 12)
+    items = [opening + words(rng, rng.randint(5, 40)) for _ in range(15)]
+    texts = []
+    for item in items * 4:
+        cuts = sorted(rng.sample(range(len(item)), rng.randint(0, 3)))
+        parts = [item[a:b] for a, b in zip([0, *cuts], [*cuts, len(item)])]
+        texts.append([word for part in rng.sample(parts, len(parts)) for word in part + words(rng, 150)])
+    sets = lambda x: {tuple(x[i : i + 5]) for i in range(len(x) - 4)}
+    shares = {(d, i): len(sets(text) & sets(item)) / len(sets(item)) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.contained_items(documents(spark, [" ".join(text) for text in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.contained for r in found} == {pair: share for pair, share in shares.items() if share >= 0.8}
+    assert any(0.8 <= share < 1 for share in shares.values())
+
+
 def test_mix_reaches_targets(spark):
     docs = documents(spark, ["x" * 99] * 3000 + [None, ""], sources=["a"] * 2000 + ["b"] * 1000 + [None, None])
     mixed = mixing.mix_sources(docs, {"a": 1, "b": 3})
