@@ -170,6 +170,15 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_source_reaches_its_target(spark):
+    docs = documents(spark, ["x" * 99] * 4000, sources=["small"] * 40 + ["large"] * 3960)
+    equal = {"small": 1, "large": 1}
+    counts = {r.source: r["count"] for r in mixing.mix_sources(docs, equal).groupBy("source").count().collect()}
+    assert counts["small"] == pytest.approx(2000, rel=0.1) and counts["large"] == pytest.approx(2000, rel=0.1)
+    rates = {r.source: r.rate for r in mixing.repetition_rates(docs, equal, most_repeats=16).collect()}
+    assert rates == {"small": 16, "large": pytest.approx(2000 / 3960)}
+
+
 def test_license_phrases_and_notices(spark):
     notice = licenses.NOTICES[5].words.split()
     texts = ["All rights reserved, ALL-rights/reserved. cc by", None, "", "rights reserved", " ".join(notice[:9] + ["really"] + notice[9:])]
