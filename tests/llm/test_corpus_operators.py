@@ -188,6 +188,25 @@ def test_license_phrases_and_notices(spark):
     assert [(s.label, s.start, s.end) for s in spans[4].spans] == [("mit", 0, len(notice) + 1)]
 
 
+def test_license_versions_and_headers(spark):
+    header = "under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation, either version {} of the License"
+    texts = {
+        "licensed under the GNU General Public License version 2": "gpl-2.0",
+        "licensed under the GNU General Public License version 3.": "gpl-3.0",
+        "licensed under the GNU General Public License": "",
+        header.format("", 2): "gpl-2.0",
+        header.format("", 3): "gpl-3.0",
+        header.format("Lesser ", "2.1"): "lgpl-2.1",
+        header.format("Affero ", 3): "agpl-3.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "Creative Commons Attribution-ShareAlike 4.0 International Public License": "cc-by-sa-4.0",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991": "gpl-2.0",
+    }
+    found = licenses.license_spans(documents(spark, list(texts)), licenses.NOTICES).orderBy("doc_id").collect()
+    assert [",".join(sorted({s.label for s in r.spans})) for r in found] == list(texts.values())
+
+
 # These credentials are made up for the test.
 SECRETS = ['é password = "hunter22" token=abc', "AKIA" + "A1" * 9, "f" * 24 + "g" + "0" * 23, None, "", "Api_Key:abcdef api_key:ghijkl"]
 
