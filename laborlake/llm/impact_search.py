@@ -22,9 +22,10 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
-def best_in_block(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def best_in_block(queries: np.ndarray, vectors: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(query, vector) places that may be among a query's k highest inner products; all that are, are there.
 
+    ``own`` marks the (query, vector) places that are no candidates.
     A posting is a vector's component; its impact is quantised to a power of two.
     Segments of equal impact are added to all scores from the highest impact down.
     What the rest can still change is bounded by the norms. It stops once a vector's
@@ -35,7 +36,7 @@ def best_in_block(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.
     query_norms = np.sqrt((queries**2).sum(axis=1))[:, None]
     left = (vectors**2).sum(axis=1)
     whole = left.max(initial=0.0)
-    possible = np.ones_like(scores, bool)
+    possible = ~own
     for level in np.unique(impact[vectors != 0])[::-1]:
         segment = np.where(impact == level, vectors, 0.0)
         scores += queries @ segment.T
@@ -43,8 +44,9 @@ def best_in_block(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.
         if left.max() * 64 > whole or len(vectors) <= k:
             continue  # the rest is too large for a proof
         slack = query_norms * np.sqrt(left) * (1 + 1e-9) + 1e-3
-        least = np.partition(scores - slack, len(vectors) - k, axis=1)[:, len(vectors) - k]
-        possible = scores + slack >= least[:, None]
+        lowest = np.where(own, -np.inf, scores - slack)
+        least = np.partition(lowest, len(vectors) - k, axis=1)[:, len(vectors) - k]
+        possible = (scores + slack >= least[:, None]) & ~own
         if possible.sum() <= 8 * k * len(queries):
             break
     return np.nonzero(possible)
@@ -65,10 +67,7 @@ def _search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
         q, v = _matrix(queries["vector"]), _matrix(vectors["vector"])
         width = max(q.shape[1], v.shape[1])
         q, v = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (q, v))
-        # One more than k, as a query may find itself.
-        at, found = best_in_block(q, v, k + 1)
-        other = query_ids[at] != ids[found]
-        at, found = at[other], found[other]
+        at, found = best_in_block(q, v, k, query_ids[:, None] == ids)
         scores = _exact(q[at], v[found])
         order = np.lexsort((ids[found], -scores, at))
         at, found, scores = at[order], found[order], scores[order]

@@ -241,6 +241,19 @@ def test_top_vectors_match_brute_force(spark):
     assert impact_search.top_inner_products(table.limit(0), table).count() == 0
 
 
+def test_rows_of_the_same_vector_take_no_places(spark):
+    rng = np.random.default_rng(9)
+    vectors = np.floor(rng.standard_normal((700, 12)) * 40)
+    ids = np.arange(700)
+    vectors[:30] = vectors[0] * 3 + np.arange(30)[:, None]
+    ids[:30] = 0
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, vector array<double>")
+    query = spark.createDataFrame([(0, vectors[0].tolist())], "vec_id long, vector array<double>")
+    found = [(r.vec_id, r.score) for r in impact_search.top_inner_products(query, table).orderBy("rank").collect()]
+    best = sorted((-int(vectors[0] @ vectors[i]), i) for i in range(30, 700))[:5]
+    assert found == [(i, -score) for score, i in best]
+
+
 PAGE = """<html><head><title>t</title><script>var x="</p>";</script></head><body><nav><ul><li><a href=/>Home</a><li>News</ul></nav>
 <div class="ad">Buy now.</div><article><h1>Title {0}</h1><p>One &amp; two<br>three  &lt;b&gt;.<p>More <b>bold</b> text {0}.</article>
 <div class="comments"><p>I disagree.</p></div><footer>&copy; Me</footer>"""
