@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake.llm.shingles import plain_words, shingle_hashes
+from laborlake.session import new_run_dir
+from laborlake.sources.output import write_parquet
 from laborlake.sources.tables import read_table
 
 WORDS = 5
@@ -63,7 +65,7 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     by_rarity = F.array_sort(F.collect_list(F.struct("owners", "shingle")))["shingle"]
     wanted = single.join(owners, "shingle").groupBy("item_id", "row").agg(by_rarity.alias("wanted"))
     needed = F.ceil(F.size("wanted") * PERCENT / 100).cast("int")
-    keys = wanted.select("item_id", "wanted", F.explode(F.slice("wanted", 1, F.size("wanted") - needed + 1)).alias("key"))
+    keys = wanted.select("item_id", "row", F.size("wanted").alias("size"), F.explode(F.slice("wanted", 1, F.size("wanted") - needed + 1)).alias("key"))
 
     place = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
     bits = owners.select(F.shiftright(place, 3).alias("byte"), place.alias("place"))
@@ -73,11 +75,15 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    found = rows.mapInArrow(lambda x: _shingles_like_items(x, shared.value), "doc_id long, found array<long>")
-    candidates = found.select("doc_id", "found", F.explode("found").alias("key")).join(keys, "key")
-    common = F.size(F.array_intersect("found", "wanted"))
-    leaks = candidates.where(100 * common >= PERCENT * F.size("wanted"))
-    return leaks.groupBy("doc_id", "item_id").agg(F.max(common / F.size("wanted")).alias("contained"))
+    found = rows.mapInArrow(lambda x: _shingles_like_items(x, shared.value), "doc_id long, found array<long>").distinct()
+    found = write_parquet(found, new_run_dir(docs.sparkSession, "decontamination"))
+    # Plain rows, since a document may hold very many items: pairs first, then their common shingles.
+    held = found.select("doc_id", F.xxhash64("found").alias("text"), F.explode("found").alias("shingle"))
+    pairs = held.join(keys, held["shingle"] == keys["key"]).select("doc_id", "text", "item_id", "row", "size").distinct()
+    common = pairs.join(single, ["item_id", "row"]).join(held, ["doc_id", "text", "shingle"])
+    common = common.groupBy("doc_id", "text", "item_id", "row", "size").agg(F.count("*").alias("common"))
+    leaks = common.where(100 * F.col("common") >= PERCENT * F.col("size"))
+    return leaks.groupBy("doc_id", "item_id").agg(F.max(F.col("common") / F.col("size")).alias("contained"))
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from functools import cache
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from laborlake.llm.rows import unused
 from laborlake.sources.tables import read_table
 
 # N-grams in a profile, of a language or of a document.
@@ -20,7 +20,6 @@ PROFILE_SIZE = 400
 LONGEST = 3
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _CHARACTER_BITS = 21
 
 
@@ -91,9 +90,9 @@ class _Profiles:
             self.ranks[i, np.searchsorted(self.grams, profiles[name])] = np.arange(len(profiles[name]))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.names or not text or not _LETTER.search(text):
+        own = _ranked(*_counted_grams(text or ""))
+        if not self.names or not len(own):
             return UNKNOWN, 0.0
-        own = _ranked(*_counted_grams(text))
         at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
         ranks = np.where(self.grams[at] == own, self.ranks[:, at], -1)
         distance = np.where(ranks < 0, PROFILE_SIZE, np.abs(ranks - np.arange(len(own)))).sum(axis=1)
@@ -101,8 +100,10 @@ class _Profiles:
         return self.names[best], 1.0 - float(distance[best]) / (PROFILE_SIZE * len(own))
 
 
-def predict_language(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text") -> DataFrame:
-    """``docs`` with lang_pred, the language of the nearest profile, and score from 0 (nothing in common) to 1.
+def predict_language(
+    docs: DataFrame, profiles: dict[str, list[int]], text: str = "text", names: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """``docs`` with columns ``names``, by default lang_pred and score, which replace older ones: the language of the nearest profile, and score from 0 (nothing in common) to 1.
 
     Distance is the sum, over the text's most frequent n-grams, of how far each one's
     rank is from its rank in the profile, or the profile's size if it isn't there. Of
@@ -114,11 +115,12 @@ def predict_language(docs: DataFrame, profiles: dict[str, list[int]], text: str
         table = _Profiles(profiles)
         for batch in batches:
             found = [table.predict(x.as_py()) for x in batch.column(text)]
-            names, scores = pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, names, scores], [*batch.schema.names, "lang_pred", "score"])
+            best, scores = pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, best, scores], [*batch.schema.names, *columns])
 
-    kept = docs.drop("lang_pred", "score")
-    schema = StructType(list(kept.schema.fields)).add("lang_pred", "string").add("score", "double")
+    columns = list(names)
+    kept = docs.drop(*columns)
+    schema = StructType(list(kept.schema.fields)).add(columns[0], "string").add(columns[1], "double")
     return kept.mapInArrow(label, schema)
 
 
@@ -142,4 +144,5 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     profiles = language_profiles(docs)
     if not profiles:
         return docs
-    return predict_language(docs, profiles).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    names = unused(docs, "lang_pred"), unused(docs, "score")
+    return predict_language(docs, profiles, names=names).where(F.col(names[0]) != UNKNOWN).select(*docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlake.llm.rows import with_value
+from laborlake.llm.rows import unused, with_value
 from laborlake.sources.tables import read_table
 
 # A passage of so many words is removed where it is repeated.
@@ -55,7 +55,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     document keeps every line. Runs are compared by the SHA-256 digest of their bytes.
     Other text is not changed; n_chars follows the text if ``docs`` has it.
 
-    Null and empty texts stay as they are, and so do rows without a doc_id, which make
+    A column removed_chunks of ``docs`` is replaced. Null and empty texts stay as they are, and so do rows without a doc_id, which make
     no other row lose anything. Rows that repeat a doc_id take nothing from each other.
     """
     windows = _windows(docs.where("doc_id is not null"))
@@ -72,7 +72,8 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     left = F.concat_ws("\n", F.transform("__kept", lambda at: F.element_at("__lines", at)))
     text = F.when(F.col("__extra").isNull(), F.col("text")).otherwise(left)
     columns = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return joined.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns], removed.alias("removed_chunks"))
+    kept = [c for c in docs.columns if c != "removed_chunks"]
+    return joined.select(*[columns.get(c, F.col(c)).alias(c) for c in kept], removed.alias("removed_chunks"))
 
 
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -82,5 +83,6 @@ def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_new_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages; documents that had nothing else go, with no other."""
-    cleaned = drop_repeated_chunks(docs)
-    return cleaned.where(r"removed_chunks = 0 or text rlike r'\S'").select(*docs.columns)
+    own = unused(docs, "removed_chunks")
+    cleaned = drop_repeated_chunks(docs.withColumnRenamed("removed_chunks", own))
+    return cleaned.where(r"removed_chunks = 0 or text rlike r'\S'").drop("removed_chunks").withColumnRenamed(own, "removed_chunks").select(*docs.columns)

@@ -57,7 +57,7 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None, seed:
     A document's number of copies is Poisson distributed around its source's rate (see
     ``repetition_rates``), drawn from a hash of doc_id and ``seed``: a repeated run gives
     the same rows. Added columns are copy, from 1, and shuffle_key: rows are dealt to
-    partitions by it and sorted by it within them. Null and empty texts are copied like
+    partitions by it and sorted by it within them. They replace columns of the same names. Null and empty texts are copied like
     others. Rows that repeat a doc_id, or have none, draw the same number.
     """
     rates = write_parquet(repetition_rates(docs, targets, most_repeats), new_run_dir(docs.sparkSession, "mixing"))
@@ -73,8 +73,9 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None, seed:
         return copies + F.size(F.filter("__steps", lambda step: step <= drawn))
 
     copies = F.aggregate(F.sequence(F.lit(1), "__parts"), F.lit(0), with_part)
-    repeated = joined.select(*docs.columns, F.posexplode(F.array_repeat(F.lit(0), copies)).alias("__at", "__zero"))
-    mixed = repeated.select(*docs.columns, (F.col("__at") + 1).alias("copy"))
+    kept = [c for c in docs.columns if c not in ("copy", "shuffle_key")]
+    repeated = joined.select(*kept, F.posexplode(F.array_repeat(F.lit(0), copies)).alias("__at", "__zero"))
+    mixed = repeated.select(*kept, (F.col("__at") + 1).alias("copy"))
     mixed = mixed.withColumn("shuffle_key", F.xxhash64("doc_id", "copy", F.lit(seed + 1)))
     return mixed.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
 

@@ -1,4 +1,4 @@
-"""Column helpers for wide array work on single rows."""
+"""Column helpers: wide array work on single rows, and names that no column has yet."""
 
 from __future__ import annotations
 
@@ -13,3 +13,11 @@ def with_value(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would run again for every element; it doesn't copy what explode returns.
     """
     return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def unused(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to differ from all columns of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

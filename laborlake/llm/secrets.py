@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlake.llm.rows import with_value
+from laborlake.llm.rows import unused, with_value
 from laborlake.session import new_run_dir
 from laborlake.sources.output import write_parquet
 from laborlake.sources.tables import read_table
@@ -43,7 +43,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}", 24),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 1, ("private key-----",)),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 1, ("private key-----",)),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40, ("eyj",)),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 40, ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
 )
@@ -100,17 +100,20 @@ def find_secrets(files: DataFrame, ledger_path: str, rules: tuple[Rule, ...], le
     Rows may be any versions of any files: equal texts are one blob, scanned once for
     each rule version that ``ledger``, the rows of earlier runs, doesn't have. What is
     new is written to ``ledger_path``, which must not exist. Places count code points,
-    ends are exclusive. A null text is empty. Repeated rows are all returned.
+    ends are exclusive. A column ``spans`` of ``files`` is replaced. A null text is empty. Repeated rows are all returned.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    named = files.withColumn("blob", F.unhex(F.sha2(text, 256)))
-    new = write_parquet(scan_new_blobs(named.select("blob", text.alias("text")), ledger, rules), ledger_path)
+    blob = unused(files, "blob")
+    named = files.withColumn(blob, F.unhex(F.sha2(text, 256)))
+    new = write_parquet(scan_new_blobs(named.select(F.col(blob).alias("blob"), text.alias("text")), ledger, rules), ledger_path)
     known = new if ledger is None else ledger.unionByName(new)
     kinds = F.array(*[F.lit(rule.key) for rule in rules])
     places = known.select("blob", F.explode("spans").alias("at")).where(F.array_contains(kinds, F.col("at.rule")))
     place = F.struct("at.start", (F.array_position(kinds, F.col("at.rule")) - 1).cast("int").alias("kind"), "at.end")
-    places = places.groupBy("blob").agg(F.array_sort(F.collect_set(place)).alias("spans"))
-    return named.join(places, "blob", "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS))).drop("blob")
+    found = unused(files, "found")
+    places = places.groupBy(F.col("blob").alias(blob)).agg(F.array_sort(F.collect_set(place)).alias(found))
+    spans = F.coalesce(found, F.array().cast(SPANS)).alias("spans")
+    return named.join(places, blob, "left").select(*[c for c in files.columns if c != "spans"], spans)
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:

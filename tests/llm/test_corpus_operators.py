@@ -287,3 +287,34 @@ def test_suffix_tree_distributions_add_up():
     for context in (b"abra", b"zzzz", b"\xfe\xfe\xfec"):
         start = int.from_bytes(context, "big") << 8
         assert (10 ** tree.log_probability(start + np.arange(256))).sum() == pytest.approx(1)
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = documents(spark, ["abc def", "½", "① 12", "٣"]).selectExpr("*", "0.25 as score", "'own' as lang_pred")
+    rows = language.predict_language(docs, language.language_profiles(docs)).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score > 0) for r in rows] == [("en", True)] + [("und", False)] * 3
+    assert [(r.doc_id, float(r.score), r.lang_pred) for r in language.keep_known_languages(docs).collect()] == [(0, 0.25, "own")]
+
+
+def test_one_document_with_the_whole_benchmark(spark):
+    rng = random.Random(10)
+    items = [words(rng, 60) for _ in range(800)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    docs = documents(spark, [" ".join(w for item in items for w in item), "clean text of a few words"])
+    assert {(r.doc_id, r.item_id, r.contained) for r in decontamination.contained_items(docs, benchmark).collect()} == {(0, i, 1.0) for i in range(800)}
+
+
+def test_long_text_that_only_starts_like_a_key(spark, tmp_path):
+    # A made-up text, no credential.
+    docs = documents(spark, ["-----BEGIN " + "WORD " * 20_000]).withColumn("blob", F.lit("own"))
+    row = secrets.find_secrets(docs, f"{tmp_path}/ledger", secrets.BASE_RULES + secrets.MORE_RULES).first()
+    assert row.spans == [] and row.blob == "own"
+
+
+def test_results_can_be_put_in_again(spark):
+    docs = documents(spark, ["x" * 99] * 50)
+    again = mixing.mix_sources(mixing.mix_sources(docs))
+    assert again.columns == [*docs.columns, "copy", "shuffle_key"] and again.count() > 0
+    cleaned = line_chunks.drop_repeated_chunks(docs)
+    assert line_chunks.drop_repeated_chunks(cleaned).columns == cleaned.columns
+    assert line_chunks.keep_new_lines(cleaned).columns == cleaned.columns
