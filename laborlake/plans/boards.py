@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlake.operators import boards
+from laborlake.operators import boards, openings
 from laborlake.session import new_run_dir
 from laborlake.sources import tables
+from laborlake.sources.output import write_parquet
 from laborlake.sources.reports import read_reports, write_reports
 
 
@@ -43,6 +44,12 @@ def source_coverage(spark: SparkSession, base: str) -> DataFrame:
     return boards.source_coverage(tables.board_feed(spark, base))
 
 
+def unique_openings(spark: SparkSession, base: str) -> DataFrame:
+    """The opening that each current ad describes: demand counts an opening once, however many boards list it."""
+    ads = boards.current_ads(tables.board_feed(spark, base))
+    return openings.unique_openings(write_parquet(ads, f"{new_run_dir(spark, 'unique_openings')}/ads"))
+
+
 # ================================================================ reference SQL
 
 SOURCE_COVERAGE_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborlake.functions.money import grouped_medians
-from laborlake.operators import analytics
+from laborlake.operators import analytics, names, pay
 from laborlake.plans import star
 from laborlake.schema import STALE_DAYS
 
@@ -44,6 +44,16 @@ def remote_share_by_country(spark: SparkSession, base: str) -> DataFrame:
     ).withColumn("remote_share", (F.col("remote_postings") / F.col("postings")).cast("double"))
 
 
+def merge_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """The spellings of each company and place, and the one that stands for all."""
+    return names.name_variants(star.staged_postings(spark, base))
+
+
+def predict_salaries(spark: SparkSession, base: str) -> DataFrame:
+    """Observed and predicted pay of every posting, as a better fill for missing salaries than title medians."""
+    return pay.predict_pay(star.staged_postings(spark, base), star.staged_skills(spark, base))
+
+
 def stale_posting_share(spark: SparkSession, base: str, stale_days: int = STALE_DAYS) -> DataFrame:
     """Per country: postings, postings dated more than ``stale_days`` days
     before the newest posted_date of all postings, and their share.
@@ -148,3 +158,18 @@ WITH {star.MARTS_CTE}
 SELECT city, country, count(*) AS job_count FROM job_details WHERE country = 'USA' AND work_type = 'Remote'
 GROUP BY city, country ORDER BY job_count DESC, city, country LIMIT 15
 """
+
+MERGE_NAME_VARIANTS_SQL = """
+WITH spelled AS (
+  SELECT unnest(['company_name', 'city', 'state', 'country']) AS field,
+         unnest([coalesce(nullif(trim(company_name, ' '), ''), 'Unknown Company'), coalesce(nullif(trim(city, ' '), ''), 'Unknown City'),
+                 coalesce(nullif(trim(state, ' '), ''), 'Unknown State'), coalesce(nullif(trim(country, ' '), ''), 'Unknown Country')]) AS spelling
+  FROM posting_store),
+n AS (SELECT field, spelling, count(*) AS postings,
+             trim(regexp_replace(lower(spelling), '[\\s\\x{00A0}\\x{2007}\\x{202F}]+', ' ', 'g'), ' ') AS name
+      FROM spelled GROUP BY field, spelling)
+SELECT field, spelling, postings,
+       first(spelling) OVER (PARTITION BY field, name ORDER BY postings DESC, encode(spelling)) AS canonical_name,
+       count(*) OVER (PARTITION BY field, name) AS variants
+FROM n
+"""

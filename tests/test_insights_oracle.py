@@ -12,6 +12,7 @@ CASES = [
     (insights.stale_posting_share, insights.STALE_POSTING_SHARE_SQL),
     (insights.salary_box_stats_sliced, insights.SALARY_BOX_STATS_SLICED_SQL),
     (insights.work_type_mix_sliced, insights.WORK_TYPE_MIX_SLICED_SQL),
+    (insights.merge_name_variants, insights.MERGE_NAME_VARIANTS_SQL),
     (insights.top_locations_sliced, insights.TOP_LOCATIONS_SLICED_SQL),
 ]
 
