@@ -1,4 +1,9 @@
-"""Text scores of a probabilistic suffix tree over bytes, beside a word-frequency baseline."""
+"""Text scores of a probabilistic suffix tree over bytes, beside a word-frequency baseline.
+
+The tree is a table with a row for each gram (a context and the byte after it) of the
+texts, so it grows with them and no machine holds it whole. Texts are scored in pieces,
+each joined to the rows of its own grams.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborlake.llm.shingles import spaced_words
@@ -15,22 +21,20 @@ from laborlake.session import new_run_dir
 from laborlake.sources.output import write_parquet
 from laborlake.sources.tables import read_table
 
-# Longest context in bytes.
-DEPTH = 4
-# Contexts rarer than this share of all positions are left out; so a depth has 20,000 at most.
-LEAST_CONTEXT = 5e-5
-# A context stays if its next-byte distribution diverges from its suffix's by so many nats.
-LEAST_DIVERGENCE = 0.02
-# Weight, in observations, of the shorter context's distribution.
-SMOOTHING = 2.0
+# Longest context in bytes; with the byte after it, it must fit a long.
+DEPTH = 6
+# A context stays if it makes the bytes seen after it likelier than its suffix does, by so many nats in all.
+LEAST_GAIN = 4.0
 # Words with at least this share of all tokens, 200,000 at most, are looked up in memory.
 FREQUENT = 5e-6
 
 # Bytes that UTF-8 never has mark a text's start and end.
 _START, _END = b"\xfe" * DEPTH, b"\xff"
+# Bytes of text that share one look-up in the tree; a longer text is a piece of its own.
+_PIECE = 1 << 25
 # Bytes of text whose grams a task holds at once: counting merges them into its totals, scoring needs several arrays of them.
-_COUNTED_PIECE = 1 << 22
-_SCORED_PIECE = 1 << 20
+_COUNTED_RUN = 1 << 22
+_SCORED_RUN = 1 << 20
 
 
 def _encoded(text: str | None) -> bytes:
@@ -46,94 +50,109 @@ def _grams(texts: list[bytes]) -> np.ndarray:
     return grams[grams & 255 != _START[0]]
 
 
-def _pieces(texts: list[bytes], most: int) -> Iterator[list[bytes]]:
+def _runs(texts: list[bytes], most: int) -> Iterator[list[bytes]]:
     """``texts`` in runs of about ``most`` bytes."""
-    piece, size = [], 0
+    run, size = [], 0
     for text in texts:
-        piece.append(text)
+        run.append(text)
         size += len(text)
         if size >= most:
-            yield piece
-            piece, size = [], 0
-    if piece:
-        yield piece
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each gram occurs in the partition."""
-    grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with each text's piece: about _PIECE bytes of neighbouring texts of one partition."""
+    first, size = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        for piece in _pieces([_encoded(x.as_py()) for x in batch.column("text")], _COUNTED_PIECE):
-            new, n = np.unique(_grams(piece), return_counts=True)
-            both, at = np.unique(np.concatenate([grams, new]), return_inverse=True)
-            grams, counts = both, np.bincount(at, np.concatenate([counts, n])).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
-
+        ends = size + np.cumsum([len(text.as_buffer() or b"") + 1 if text.is_valid else 1 for text in batch.column("text")], dtype=np.int64)
+        size = int(ends[-1]) if len(ends) else size
+        yield batch.append_column("piece", pa.array(first + ends // _PIECE, pa.int64()))
 
-class SuffixTree:
-    """Retained contexts of each length, with log10 probabilities of what follows.
 
-    ``seen[d]`` has, for contexts of d bytes, sorted (context, next) numbers and their
-    log10 probabilities; ``back[d]`` sorted contexts and log10 weights of the next
-    shorter retained suffix, for bytes that never followed.
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The grams of each piece, and how often its texts to learn from have them."""
+
+    def result() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), piece)), pa.array(grams), pa.array(counts)], ["piece", "gram", "n"])
+
+    piece, grams, counts = -1, np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in _pieces(batches):
+        pieces = np.asarray(batch.column("piece"))
+        learn = np.asarray(batch.column("learn").cast(pa.int8())) == 1
+        for own in np.unique(pieces):
+            if own != piece and len(grams):
+                yield result()
+                grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+            piece = own
+            for weight in (0, 1):
+                chosen = batch.column("text").filter(pa.array((pieces == own) & (learn == weight)))
+                for run in _runs([_encoded(text.as_py()) for text in chosen], _COUNTED_RUN):
+                    new, n = np.unique(_grams(run), return_counts=True)
+                    both, at = np.unique(np.concatenate([grams, new]), return_inverse=True)
+                    grams, counts = both, np.bincount(at, np.concatenate([counts, n * weight])).astype(np.int64)
+    if len(grams):
+        yield result()
+
+
+def gram_probabilities(counts: DataFrame, folder: str) -> DataFrame:
+    """(gram, p): each gram's last byte, given the longest retained suffix of its context.
+
+    ``counts`` has every gram to be scored and how often it was seen (gram, n), which may
+    be 0. A context's distribution is smoothed by its next shorter one, with as much weight
+    as it has different next bytes. At the root all 256 bytes are equally likely.
     """
-
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        """counts[d]: sorted (context, next) numbers of d-byte contexts and how often each occurs."""
-        nexts = np.arange(256)
-        total = counts[0][1].sum()
-        root = np.full(256, 0.5)
-        root[counts[0][0]] += counts[0][1]
-        self.seen = [(nexts, np.log10(root / root.sum()))]
-        self.back: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(1, np.int64), np.zeros(1))]
-        for depth in range(1, DEPTH + 1):
-            grams, n = counts[depth]
-            contexts, first, at = np.unique(grams >> 8, return_index=True, return_inverse=True)
-            sums = np.add.reduceat(n, first) if len(n) else n
-            shorter = 10 ** self.log_probability(grams & ((1 << (8 * depth)) - 1), depth - 1)
-            divergence = np.bincount(at, n / sums[at] * np.log(n / sums[at] / shorter), len(contexts))
-            keep = (divergence >= LEAST_DIVERGENCE) & (sums >= LEAST_CONTEXT * total)
-            kept = keep[at]
-            smoothed = (n + SMOOTHING * shorter) / (sums[at] + SMOOTHING)
-            self.seen.append((grams[kept], np.log10(smoothed[kept])))
-            self.back.append((contexts[keep], np.log10(SMOOTHING / (sums[keep] + SMOOTHING))))
-
-    def log_probability(self, grams: np.ndarray, depth: int = DEPTH) -> np.ndarray:
-        """log10 P(next | longest retained suffix of its context) for sorted grams of ``depth``-byte contexts."""
-        result = np.zeros(len(grams))
-        open_ = np.arange(len(grams))
-        for length in range(depth, 0, -1):
-            own = grams[open_] & ((1 << (8 * length + 8)) - 1)
-            known, logs = self.seen[length]
-            contexts, weights = self.back[length]
-            if not len(known) or not len(own):
-                continue
-            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            hit = known[at] == own
-            result[open_[hit]] += logs[at[hit]]
-            open_, own = open_[~hit], own[~hit]
-            at = np.minimum(np.searchsorted(contexts, own >> 8), len(contexts) - 1)
-            result[open_] += np.where(contexts[at] == own >> 8, weights[at], 0.0)
-        result[open_] += self.seen[0][1][grams[open_] & 255]
-        return result
-
-
-def grow_suffix_tree(texts: DataFrame) -> SuffixTree:
-    """A suffix tree of all rows of ``texts`` (text); null is empty. Without rows every byte is equally likely."""
-    rows = texts.select(F.col("text").cast("string").alias("text"))
-    grams = rows.mapInArrow(_gram_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = write_parquet(grams, f"{new_run_dir(texts.sparkSession, 'suffix_tree')}/grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    counts = []
-    for depth in range(DEPTH + 1):
-        own = F.col("gram").bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1))
-        own_counts = grams.groupBy(own.alias("gram")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("gram", 8)
-        often = own_counts.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_CONTEXT * total)
-        # At most 20,000 contexts pass, with 256 next bytes each.
-        found = own_counts.join(often, context == F.col("context"), "left_semi").toArrow().sort_by("gram")
-        counts.append((np.asarray(found["gram"]), np.asarray(found["n"])))
-    return SuffixTree(counts)
+    levels = [counts]
+    for depth in range(DEPTH - 1, -1, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1))
+        level = levels[-1].groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n"))
+        levels.append(write_parquet(level, f"{folder}/contexts_{depth}"))
+    known = None
+    for depth, level in enumerate(reversed(levels)):
+        if known is None:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            suffix = F.col("gram").bitwiseAND(F.lit((1 << (8 * depth)) - 1))
+            level = level.withColumn("suffix", suffix).join(known.select(F.col("gram").alias("suffix"), F.col("p").alias("shorter")), "suffix")
+        # At most 256 bytes follow a context.
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        level = level.withColumn("seen", F.sum("n").over(context)).withColumn("kinds", F.count_if(F.col("n") > 0).over(context))
+        gain = F.when(F.col("n") > 0, F.col("n") * F.log(F.col("n") / F.col("seen") / F.col("shorter")))
+        smoothed = (F.col("n") + F.col("kinds") * F.col("shorter")) / (F.col("seen") + F.col("kinds"))
+        level = level.withColumn("gain", F.sum(gain).over(context))
+        known = level.select("gram", F.when(F.col("gain") >= LEAST_GAIN, smoothed).otherwise(F.col("shorter")).alias("p"))
+    return known
+
+
+def _piece_scores(texts: pa.Table, known: pa.Table) -> pa.Table:
+    """The log10 probability of each text of a piece, from the rows of the piece's grams."""
+    grams = np.asarray(known["gram"])
+    order = np.argsort(grams)
+    grams, logs = grams[order], np.log10(np.asarray(known["p"]))[order]
+    scores = []
+    for run in _runs([_encoded(text.as_py()) for text in texts["text"]], _SCORED_RUN):
+        own, at = np.unique(_grams(run), return_inverse=True)
+        places = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+        if not np.array_equal(grams[places], own):
+            raise ValueError("the texts came in another order when they were read again; score a written table")
+        starts = np.cumsum([0, *[len(text) + 1 for text in run[:-1]]])
+        scores.extend(np.add.reduceat(logs[places][at], starts))
+    return pa.table({"row": texts["row"], "score": pa.array(scores, pa.float64())})
+
+
+def tree_scores(texts: DataFrame) -> DataFrame:
+    """(row, score): log10 probability of each of ``texts`` (row, text, learn) by a suffix tree of those to learn from.
+
+    ``texts`` is read twice and must come in the same order, as a table does.
+    """
+    folder = new_run_dir(texts.sparkSession, "suffix_tree")
+    used = write_parquet(texts.select("text", "learn").mapInArrow(_gram_counts, "piece long, gram long, n long"), f"{folder}/grams")
+    counts = write_parquet(used.groupBy("gram").agg(F.sum("n").alias("n")), f"{folder}/contexts_{DEPTH}")
+    known = used.select("piece", "gram").join(gram_probabilities(counts, folder), "gram")
+    dealt = texts.select("row", "text").mapInArrow(_pieces, "row long, text string, piece long")
+    return dealt.groupBy("piece").cogroup(known.groupBy("piece")).applyInArrow(_piece_scores, "row long, score double")
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,25 +175,23 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     score is the suffix tree's probability of the text, byte by byte. Each row gives
     one row, repeated ones too; null texts are empty and consist of their end.
     """
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
+    row = F.monotonically_increasing_id().alias("row")
+    rows = docs.select(row, "doc_id", F.col("text").cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
     learned = rows.where("learn").select("text")
     folder = new_run_dir(docs.sparkSession, "score_texts")
     counts = learned.mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = write_parquet(counts, f"{folder}/words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = {bytes(row.word): row.n for row in counts.where(F.col("n") >= max(1.0, FREQUENT * tokens)).collect()}
-    tree = grow_suffix_tree(learned)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, tree))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
     bottom = tokens + 0.5 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = shared.value
-        logs = {word: float(np.log10((n + 0.5) / bottom)) for word, n in known.items()}
+        logs = {word: float(np.log10((n + 0.5) / bottom)) for word, n in shared.value.items()}
         for batch in batches:
-            texts = [x.as_py() for x in batch.column("text")]
             sizes, found, base, rare, rare_counts = [], [], [], [], []
-            for text in texts:
-                words = Counter(spaced_words(text))
+            for text in batch.column("text"):
+                words = Counter(spaced_words(text.as_py()))
                 words[b""] = 1
                 often = [(n, logs[word]) for word, n in words.items() if word in logs]
                 others = [(word, n) for word, n in words.items() if word not in logs]
@@ -183,21 +200,15 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 base.append(sum(n * x for n, x in often))
                 rare.append([word for word, _ in others])
                 rare_counts.append([n for _, n in others])
-            scores = []
-            for piece in _pieces([_encoded(text) for text in texts], _SCORED_PIECE):
-                grams, at = np.unique(_grams(piece), return_inverse=True)
-                starts = np.cumsum([0, *[len(text) + 1 for text in piece[:-1]]])
-                scores.extend(np.add.reduceat(model.log_probability(grams)[at], starts))
-            columns = [sizes, found, base, scores, rare, rare_counts]
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-            names = ["n_tokens", "found", "base", "score", "rare", "rare_counts"]
+            columns = [sizes, found, base, rare, rare_counts]
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+            names = ["n_tokens", "found", "base", "rare", "rare_counts"]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *map(pa.array, columns, kinds)], ["row", "doc_id", *names])
 
-    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = numbered.mapInArrow(
+    scored = rows.select("row", "doc_id", "text").mapInArrow(
         score,
-        f"row long, doc_id {kind}, n_tokens long, found long, base double, score double, rare array<binary>, rare_counts array<long>",
+        f"row long, doc_id {kind}, n_tokens long, found long, base double, rare array<binary>, rare_counts array<long>",
     )
     scored = write_parquet(scored, f"{folder}/scored")
     others = scored.select("row", F.explode(F.arrays_zip("rare", "rare_counts")).alias("x")).select("row", "x.rare", "x.rare_counts")
@@ -206,7 +217,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     others = others.groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("rare_counts")).otherwise(0)).alias("more"), F.sum(log * F.col("rare_counts")).alias("rest")
     )
-    return scored.join(others, "row", "left").select(
+    trees = write_parquet(tree_scores(rows.select("row", "text", "learn")), f"{folder}/trees")
+    return scored.join(others, "row", "left").join(trees, "row").select(
         "doc_id",
         "n_tokens",
         (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"),

@@ -1,5 +1,6 @@
 """Corpus operators against plain versions on small made-up tables, odd rows included."""
 
+import functools
 import random
 import re
 
@@ -280,13 +281,40 @@ def test_text_scores(spark):
     assert rows[35].score / len(texts[35]) > rows[40].score / len(texts[40]) / 2
 
 
-def test_suffix_tree_distributions_add_up():
-    grams = suffix_tree._grams([b"abracadabra" * 50, b"", b"cad"])
-    counts = [np.unique(grams & ((1 << (8 * d + 8)) - 1), return_counts=True) for d in range(suffix_tree.DEPTH + 1)]
-    tree = suffix_tree.SuffixTree(counts)
-    for context in (b"abra", b"zzzz", b"\xfe\xfe\xfec"):
-        start = int.from_bytes(context, "big") << 8
-        assert (10 ** tree.log_probability(start + np.arange(256))).sum() == pytest.approx(1)
+def test_suffix_tree_matches_a_plain_one(spark, tmp_path):
+    rng = random.Random(8)
+    common = words(rng, 12)
+    learned = [" ".join(rng.choices(common, k=40)).encode() for _ in range(20)]
+    depth = suffix_tree.DEPTH
+    seen = {}
+    for text in learned:
+        symbols = [0xFE] * depth + [*text, 0xFF]
+        for at in range(depth, len(symbols)):
+            for length in range(depth + 1):
+                follows = seen.setdefault(tuple(symbols[at - length : at]), {})
+                follows[symbols[at]] = follows.get(symbols[at], 0) + 1
+
+    @functools.cache
+    def probability(context, symbol):
+        shorter = probability(context[1:], symbol) if context else 1 / 256
+        follows = seen.get(context, {})
+        total, kinds = sum(follows.values()), len(follows)
+        below = {s: probability(context[1:], s) if context else 1 / 256 for s in follows}
+        gain = sum(n * np.log(n / total / below[s]) for s, n in follows.items())
+        return (follows.get(symbol, 0) + kinds * shorter) / (total + kinds) if follows and gain >= suffix_tree.LEAST_GAIN else shorter
+
+    contexts = [(0xFE,) * depth, tuple(learned[0][3 : 3 + depth]), tuple(learned[1][:depth]), tuple(b"zzzzzz"), tuple(b"zzz" + learned[2][4:7])]
+    number = {int.from_bytes(bytes([*context, s]), "big"): (context, s) for context in contexts for s in range(256)}
+    grams, n = np.unique(suffix_tree._grams(learned), return_counts=True)
+    counts = dict.fromkeys(number, 0) | dict(zip(grams.tolist(), n.tolist(), strict=True))
+    table = spark.createDataFrame(list(counts.items()), "gram long, n long")
+    found = {r.gram: r.p for r in suffix_tree.gram_probabilities(table, str(tmp_path / "tree")).collect()}
+    assert found.keys() == counts.keys()
+    for gram, (context, symbol) in number.items():
+        assert found[gram] == pytest.approx(probability(context, symbol))
+    # What may follow a context adds up to 1.
+    for context in contexts:
+        assert sum(found[gram] for gram, (own, _) in number.items() if own == context) == pytest.approx(1)
 
 
 def test_texts_without_letters_have_no_language(spark):
