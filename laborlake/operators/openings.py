@@ -10,6 +10,17 @@ from laborlake.operators.components import linked_groups
 from laborlake.session import new_run_dir
 from laborlake.sources.output import write_parquet
 
+# The parts of a posting that are taken whole from one ad, and the columns that tell whether an ad has them.
+PARTS = {
+    ("title",): ("title",),
+    ("company_name",): ("company_name",),
+    ("city", "state", "country"): ("city",),
+    ("posted_date",): ("posted_date",),
+    ("salary_min", "salary_max", "currency"): ("salary_min", "salary_max"),
+    ("work_type",): ("work_type",),
+    ("job_description",): ("job_description",),
+}
+
 # Consecutive words that make a shingle, and the share of all shingles that two ads must have in common.
 WORDS = 5
 PERCENT = 80
@@ -88,3 +99,32 @@ def unique_openings(ads: DataFrame) -> DataFrame:
     sizes = listed.groupBy("opening_id", "board").count()
     sizes = sizes.groupBy("opening_id").agg(F.sum("count").alias("ads"), F.count("*").alias("boards"))
     return listed.join(sizes, "opening_id").select("job_id", "board", "opening_id", "ads", "boards")
+
+
+def merged_openings(ads: DataFrame, opening_ads: DataFrame, skills: DataFrame) -> DataFrame:
+    """One posting record for each opening, put together from its ads.
+
+    Each of ``PARTS`` comes unchanged from the opening's newest ad that has it, or from its
+    newest ad if none has it; of ads landed together, the one with the smallest job_id is
+    the newest. ``opening_ads`` is the result of ``unique_openings`` for ``ads``, and
+    ``skills`` (job_id, skill_name) adds the skills that any of the ads names.
+    """
+
+    def newest_with(columns: tuple[str, ...], tells: tuple[str, ...]) -> Column:
+        has = F.lit(False)
+        for column in tells:
+            has = has | F.coalesce(F.regexp_like(column, F.lit(r"(?U)\S")), F.lit(False))
+        return F.min_by(F.struct(*columns), F.struct(~has, -F.unix_micros(F.col("landed_at").cast("timestamp")), "job_id"))
+
+    listed = ads.drop("board").join(opening_ads, "job_id")
+    parts = [newest_with(columns, tells).alias(f"part_{i}") for i, (columns, tells) in enumerate(PARTS.items())]
+    records = listed.groupBy("opening_id").agg(*parts, F.first("ads").alias("ads"), F.first("boards").alias("boards"))
+    named = skills.join(opening_ads.select("job_id", "opening_id"), "job_id")
+    named = named.groupBy("opening_id").agg(F.array_sort(F.collect_set("skill_name")).alias("skills"))
+    return records.join(named, "opening_id", "left").select(
+        "opening_id",
+        *[f"part_{i}.{column}" for i, columns in enumerate(PARTS) for column in columns],
+        F.coalesce("skills", F.array().cast("array<string>")).alias("skills"),
+        "ads",
+        "boards",
+    )

@@ -26,7 +26,7 @@ STAGED_COLUMNS = (
 )
 
 
-def stage_postings(raw: DataFrame, strict: bool = True) -> DataFrame:
+def stage_postings(raw: DataFrame, strict: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """Trim text, fill blank places and companies, and cast salaries and dates.
 
     title, work_type and currency are trimmed of U+0020 spaces (nulls stay
@@ -34,7 +34,8 @@ def stage_postings(raw: DataFrame, strict: bool = True) -> DataFrame:
     empty result becomes 'Unknown ...'. Salaries become decimal(12,2) and
     posted_date a DATE. With ``strict`` the job fails on the first value
     that does not parse; otherwise such values become null. job_id, the
-    description and ingested_at pass through; is_parsed is dropped.
+    description and ingested_at pass through, and so do the columns ``also``;
+    is_parsed is dropped.
     """
     return raw.select(
         F.col("job_id"),
@@ -47,6 +48,7 @@ def stage_postings(raw: DataFrame, strict: bool = True) -> DataFrame:
         casts.salary(F.col("salary_max"), strict, "salary_max").alias("salary_max"),
         casts.posted_date(F.col("posted_date"), strict).alias("posted_date"),
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
+        *also,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlake.operators import boards, openings
+from laborlake.operators import boards, openings, tagging
 from laborlake.session import new_run_dir
 from laborlake.sources import tables
 from laborlake.sources.output import write_parquet
@@ -50,6 +50,15 @@ def unique_openings(spark: SparkSession, base: str) -> DataFrame:
     return openings.unique_openings(write_parquet(ads, f"{new_run_dir(spark, 'unique_openings')}/ads"))
 
 
+def merged_openings(spark: SparkSession, base: str) -> DataFrame:
+    """One record for each opening: what one job board's ad leaves out comes from another's."""
+    folder = new_run_dir(spark, "merged_openings")
+    ads = write_parquet(boards.current_ads(tables.board_feed(spark, base)), f"{folder}/ads")
+    opening_ads = write_parquet(openings.unique_openings(ads), f"{folder}/openings")
+    skills = tagging.tag_phrases(ads, tagging.dictionary_spellings(tables.skill_terms(spark, base)))
+    return openings.merged_openings(ads, opening_ads, skills)
+
+
 # ================================================================ reference SQL
 
 SOURCE_COVERAGE_SQL = """

@@ -192,6 +192,20 @@ def replay_landing_batches(spark: SparkSession, base: str) -> DataFrame:
     return replayed_state(spark, base)
 
 
+def load_clean_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Raw postings after loading each landing file's good lines only.
+
+    One bad line doesn't cost its whole file: it goes to a quarantine table with its
+    reasons, and the file's other lines load. Equal lines of a file are one line.
+    """
+    out = new_run_dir(spark, "clean_lines")
+    publish_reports(spark, base, f"{out}/reports")
+    judged = write_parquet(landing.quarantine_reasons(loadable_lines(spark, base).distinct()), f"{out}/judged")
+    write_parquet(judged.where("quarantined").drop("quarantined"), f"{out}/quarantined")
+    clean = merge.latest_version(judged.where("not quarantined"))
+    return write_parquet(merge.upsert(tables.posting_store(spark, base), clean), f"{out}/raw_postings")
+
+
 def pending_postings(spark: SparkSession, base: str) -> DataFrame:
     return staging.pending_postings(tables.posting_store(spark, base))
 
@@ -514,6 +528,18 @@ REPLAY_LANDING_BATCHES_SQL = _replay_sql(
     f"INTERSECT SELECT source_file FROM ({QUALITY_GATE_SQL}) WHERE passed"
 )
 
+# Equal lines of a file are one, and a line with a reason to be quarantined doesn't load.
+LOAD_CLEAN_LINES_SQL = f"""
+WITH posting_feed AS (SELECT DISTINCT {", ".join(f"nullif({c}, '') AS {c}" for c in POSTING_COLUMNS)}, source_file, landed_at FROM main.posting_feed),
+good AS (SELECT source_file, job_id FROM ({QUARANTINE_ROWS_SQL}) WHERE NOT quarantined),
+latest AS (SELECT posting_feed.* FROM posting_feed JOIN good USING (source_file, job_id)
+           QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY landed_at DESC, source_file DESC) = 1)
+SELECT {_RAW_COLS}, is_parsed, ingested_at FROM posting_store WHERE job_id NOT IN (SELECT job_id FROM latest)
+UNION ALL
+SELECT {_RAW_COLS}, false AS is_parsed, landed_at AS ingested_at FROM latest
+"""
+
+
 def _staged_sql(raw_sql: str) -> str:
     from laborlake.plans.star import STAGED_POSTINGS_SQL
 

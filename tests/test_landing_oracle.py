@@ -21,6 +21,7 @@ CASES = [
     (landing.quarantine_rows, landing.QUARANTINE_ROWS_SQL),
     (landing.upsert_postings, landing.UPSERT_POSTINGS_SQL),
     (landing.replay_landing_batches, landing.REPLAY_LANDING_BATCHES_SQL),
+    (landing.load_clean_lines, landing.LOAD_CLEAN_LINES_SQL),
     (landing.pending_postings, landing.PENDING_POSTINGS_SQL),
     (landing.mark_parsed, landing.MARK_PARSED_SQL),
     (landing.tag_skills_phrase, landing.TAG_SKILLS_PHRASE_SQL),
