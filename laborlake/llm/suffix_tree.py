@@ -22,7 +22,7 @@ from laborlake.sources.output import write_parquet
 from laborlake.sources.tables import read_table
 
 # Longest context in bytes; with the byte after it, it must fit a long.
-DEPTH = 6
+DEPTH = 5
 # A context stays if it makes the bytes seen after it likelier than its suffix does, by so many nats in all.
 LEAST_GAIN = 4.0
 # Words with at least this share of all tokens, 200,000 at most, are looked up in memory.
