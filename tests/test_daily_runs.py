@@ -50,3 +50,8 @@ def test_failed_day_keeps_the_marts(spark, sf0001, tmp_path):
     assert third["marts_built"] and runs.marts()["fct_jobs"].where("job_id = 'new'").first().salary_min == 200
     with pytest.raises(ValueError, match="before the last run"):
         runs.run(date(2026, 12, 31), feed)
+
+
+def test_days_caught_up_together_share_one_pass(spark, sf001):
+    runs = daily.run_all_days(spark, sf001)
+    assert len(runs.records()) > 1 and len(runs.flow.records()) == 1
