@@ -50,6 +50,25 @@ def test_openings_match_all_pairs(spark):
     assert openings.unique_openings(spark.createDataFrame([], ADS)).count() == 0
 
 
+def test_stock_phrases_cause_few_comparisons(spark, monkeypatch):
+    rng = random.Random(2)
+    phrases = [[f"w{p}x{i}" for i in range(30)] for p in range(30)]
+    ads = [(f"{i:03}", "a", " ".join(sum(rng.sample(phrases, 3), []))) for i in range(300)]
+    sets = {key: {tuple(w[i : i + 5]) for i in range(len(w) - 4)} for key, w in ((key, text.split()) for key, _, text in ads)}
+    similar = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    compared, compare = [], openings._similar
+
+    def counted(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(openings, "_similar", counted)
+    found = {r.job_id: r.group for r in openings.similar_text_groups(spark.createDataFrame(ads, ADS), "job_id", "job_description").collect()}
+    expected = {r.node: r.first for r in linked_groups(spark.createDataFrame(similar, "a string, b string")).collect()}
+    assert similar and found == {key: expected.get(key, key) for key in sets}
+    assert sum(compared) <= 2 * len(similar)
+
+
 def test_variants_share_one_name(spark):
     spellings = ["ACME  Ltd", "acme ltd", "acme ltd", "Acme Ltd.", " Acme\tLtd", "Émile", "Emile", None]
     rows = spark.createDataFrame([(s,) for s in spellings], "city string")
