@@ -2,16 +2,17 @@
 
 The tree is a table with a row for each gram (a context and the byte after it) of the
 texts, so it grows with them and no machine holds it whole. Texts are scored in pieces,
-each joined to the rows of its own grams.
+each joined to the rows of its own grams and words.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,6 @@ from laborlake.sources.tables import read_table
 DEPTH = 5
 # A context stays if it makes the bytes seen after it likelier than its suffix does, by so many nats in all.
 LEAST_GAIN = 4.0
-# Words with at least this share of all tokens, 200,000 at most, are looked up in memory.
-FREQUENT = 5e-6
 
 # Bytes that UTF-8 never has mark a text's start and end.
 _START, _END = b"\xfe" * DEPTH, b"\xff"
@@ -50,7 +49,7 @@ def _grams(texts: list[bytes]) -> np.ndarray:
     return grams[grams & 255 != _START[0]]
 
 
-def _runs(texts: list[bytes], most: int) -> Iterator[list[bytes]]:
+def _runs(texts: Iterable[bytes], most: int) -> Iterator[list[bytes]]:
     """``texts`` in runs of about ``most`` bytes."""
     run, size = [], 0
     for text in texts:
@@ -65,36 +64,44 @@ def _runs(texts: list[bytes], most: int) -> Iterator[list[bytes]]:
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches with each text's piece: about _PIECE bytes of neighbouring texts of one partition."""
-    first, size = TaskContext.get().partitionId() << 32, 0
+    first, size = TaskContext.get().partitionId(), 0
     for batch in batches:
         ends = size + np.cumsum([len(text.as_buffer() or b"") + 1 if text.is_valid else 1 for text in batch.column("text")], dtype=np.int64)
         size = int(ends[-1]) if len(ends) else size
-        yield batch.append_column("piece", pa.array(first + ends // _PIECE, pa.int64()))
+        yield batch.append_column("piece", pa.array(first + (ends // _PIECE << 32), pa.int64()))
 
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The grams of each piece, and how often its texts to learn from have them."""
+def _piece_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The grams and words of each piece, and how often its texts to learn from have them; the empty word is a text's end."""
 
-    def result() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), piece)), pa.array(grams), pa.array(counts)], ["piece", "gram", "n"])
+    def result() -> Iterator[pa.RecordBatch]:
+        words = [*learned, *(others - learned.keys())]
+        seen = np.array([*learned.values(), *[0] * (len(words) - len(learned))], np.int64)
+        names = ["piece", "gram", "word", "n"]
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), piece)), pa.array(grams), pa.nulls(len(grams), pa.binary()), pa.array(counts)], names)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), piece)), pa.nulls(len(words), pa.int64()), pa.array(words, pa.binary()), pa.array(seen)], names)
 
-    piece, grams, counts = -1, np.empty(0, np.int64), np.empty(0, np.int64)
+    piece, grams, counts, learned, others = -1, np.empty(0, np.int64), np.empty(0, np.int64), Counter(), set()
     for batch in _pieces(batches):
         pieces = np.asarray(batch.column("piece"))
         learn = np.asarray(batch.column("learn").cast(pa.int8())) == 1
         for own in np.unique(pieces):
             if own != piece and len(grams):
-                yield result()
-                grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+                yield from result()
+                grams, counts, learned, others = np.empty(0, np.int64), np.empty(0, np.int64), Counter(), set()
             piece = own
             for weight in (0, 1):
-                chosen = batch.column("text").filter(pa.array((pieces == own) & (learn == weight)))
-                for run in _runs([_encoded(text.as_py()) for text in chosen], _COUNTED_RUN):
+                chosen = batch.column("text").filter(pa.array((pieces == own) & (learn == weight))).to_pylist()
+                for text in chosen:
+                    (learned if weight else others).update(spaced_words(text))
+                if chosen:
+                    (learned if weight else others).update([b""] * len(chosen))
+                for run in _runs(map(_encoded, chosen), _COUNTED_RUN):
                     new, n = np.unique(_grams(run), return_counts=True)
                     both, at = np.unique(np.concatenate([grams, new]), return_inverse=True)
                     grams, counts = both, np.bincount(at, np.concatenate([counts, n * weight])).astype(np.int64)
     if len(grams):
-        yield result()
+        yield from result()
 
 
 def gram_probabilities(counts: DataFrame, folder: str) -> DataFrame:
@@ -126,45 +133,6 @@ def gram_probabilities(counts: DataFrame, folder: str) -> DataFrame:
     return known
 
 
-def _piece_scores(texts: pa.Table, known: pa.Table) -> pa.Table:
-    """The log10 probability of each text of a piece, from the rows of the piece's grams."""
-    grams = np.asarray(known["gram"])
-    order = np.argsort(grams)
-    grams, logs = grams[order], np.log10(np.asarray(known["p"]))[order]
-    scores = []
-    for run in _runs([_encoded(text.as_py()) for text in texts["text"]], _SCORED_RUN):
-        own, at = np.unique(_grams(run), return_inverse=True)
-        places = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-        if not np.array_equal(grams[places], own):
-            raise ValueError("the texts came in another order when they were read again; score a written table")
-        starts = np.cumsum([0, *[len(text) + 1 for text in run[:-1]]])
-        scores.extend(np.add.reduceat(logs[places][at], starts))
-    return pa.table({"row": texts["row"], "score": pa.array(scores, pa.float64())})
-
-
-def tree_scores(texts: DataFrame) -> DataFrame:
-    """(row, score): log10 probability of each of ``texts`` (row, text, learn) by a suffix tree of those to learn from.
-
-    ``texts`` is read twice and must come in the same order, as a table does.
-    """
-    folder = new_run_dir(texts.sparkSession, "suffix_tree")
-    used = write_parquet(texts.select("text", "learn").mapInArrow(_gram_counts, "piece long, gram long, n long"), f"{folder}/grams")
-    counts = write_parquet(used.groupBy("gram").agg(F.sum("n").alias("n")), f"{folder}/contexts_{DEPTH}")
-    known = used.select("piece", "gram").join(gram_probabilities(counts, folder), "gram")
-    dealt = texts.select("row", "text").mapInArrow(_pieces, "row long, text string, piece long")
-    return dealt.groupBy("piece").cogroup(known.groupBy("piece")).applyInArrow(_piece_scores, "row long, score double")
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs in a batch; the empty word counts the texts' ends."""
-    for batch in batches:
-        counts: Counter[bytes] = Counter()
-        for text in batch.column("text"):
-            counts.update(spaced_words(text.as_py()))
-        counts[b""] = len(batch)
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """``docs`` scored by models of its ``training`` rows, in log10.
 
@@ -174,58 +142,58 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     c among N training tokens, V of them distinct; n_known counts tokens with c > 0.
     score is the suffix tree's probability of the text, byte by byte. Each row gives
     one row, repeated ones too; null texts are empty and consist of their end.
+
+    ``docs`` is read twice and must come in the same order, as a table does.
     """
-    row = F.monotonically_increasing_id().alias("row")
-    rows = docs.select(row, "doc_id", F.col("text").cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
-    learned = rows.where("learn").select("text")
     folder = new_run_dir(docs.sparkSession, "score_texts")
-    counts = learned.mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = write_parquet(counts, f"{folder}/words")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = {bytes(row.word): row.n for row in counts.where(F.col("n") >= max(1.0, FREQUENT * tokens)).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
+    held = texts.select("text", "learn").mapInArrow(_piece_counts, "piece long, gram long, word binary, n long")
+    # A gram or word has a row for each 64 pieces, with a bit for each that holds it: far fewer rows than one for each piece.
+    held = held.repartition("gram", "word").groupBy("gram", "word", F.shiftright("piece", 6).alias("block"))
+    held = held.agg(F.sum("n").alias("n"), F.expr("bit_or(shiftleft(1L, CAST(piece & 63 AS INT)))").alias("pieces"))
+    blocks = Window.partitionBy("gram", "word")
+    held = held.select("gram", "word", "block", "pieces", F.sum("n").over(blocks).alias("n"), (F.min("block").over(blocks) == F.col("block")).alias("first"))
+    held = write_parquet(held, f"{folder}/held")
+    grams, words = held.where("gram IS NOT NULL"), held.where("word IS NOT NULL")
+    tokens, distinct = words.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     bottom = tokens + 0.5 * (distinct + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = {word: float(np.log10((n + 0.5) / bottom)) for word, n in shared.value.items()}
-        for batch in batches:
-            sizes, found, base, rare, rare_counts = [], [], [], [], []
-            for text in batch.column("text"):
-                words = Counter(spaced_words(text.as_py()))
-                words[b""] = 1
-                often = [(n, logs[word]) for word, n in words.items() if word in logs]
-                others = [(word, n) for word, n in words.items() if word not in logs]
-                sizes.append(words.total())
-                found.append(sum(n for n, _ in often))
-                base.append(sum(n * x for n, x in often))
-                rare.append([word for word, _ in others])
-                rare_counts.append([n for _, n in others])
-            columns = [sizes, found, base, rare, rare_counts]
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-            names = ["n_tokens", "found", "base", "rare", "rare_counts"]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *map(pa.array, columns, kinds)], ["row", "doc_id", *names])
+    known = gram_probabilities(grams.where("first").select("gram", "n"), folder).join(grams.select("gram", "block", "pieces"), "gram")
+    known = known.select("block", "pieces", "gram", F.lit(None).cast("binary").alias("word"), F.log10("p").alias("value"))
+    counted = words.where("n > 0").select("block", "pieces", F.lit(None).cast("long").alias("gram"), "word", F.col("n").cast("double").alias("value"))
+    known = known.unionByName(counted).select("*", F.explode(F.array(*map(F.lit, range(64)))).alias("bit")).where("getbit(pieces, bit) = 1")
+    known = known.select((F.col("block") * 64 + F.col("bit")).alias("piece"), "gram", "word", "value")
+
+    def score(piece: pa.Table, found: pa.Table) -> pa.Table:
+        """The scores of a piece's texts, from the rows of its grams and words."""
+        grams, logs = np.asarray(found["gram"].drop_null()), np.asarray(found["value"].filter(found["gram"].is_valid()))
+        order = np.argsort(grams)
+        grams, logs = grams[order], logs[order]
+        words = found["word"].drop_null().combine_chunks()
+        # What follows the last word is for words that no text to learn from has.
+        counts = np.append(np.asarray(found["value"].filter(found["word"].is_valid())), 0)
+        results = []
+        for run in _runs((_encoded(text.as_py()) for text in piece["text"]), _SCORED_RUN):
+            own, at = np.unique(_grams(run), return_inverse=True)
+            places = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+            if not np.array_equal(grams[places], own):
+                raise ValueError("the texts came in another order when they were read again; score a written table")
+            starts = np.cumsum([0, *[len(text) + 1 for text in run[:-1]]])
+            tokens_of = [[*text.lower().split(), b""] for text in run]
+            sizes = np.array([len(own_tokens) for own_tokens in tokens_of])
+            tokens_run = pa.array([token for own_tokens in tokens_of for token in own_tokens], pa.binary())
+            seen = counts[np.asarray(pc.index_in(tokens_run, value_set=words).fill_null(len(words)))]
+            firsts = np.cumsum(sizes) - sizes
+            base = np.add.reduceat(np.log10((seen + 0.5) / bottom), firsts)
+            results.append((sizes, np.add.reduceat((seen > 0).astype(np.int64), firsts), base, np.add.reduceat(logs[places][at], starts)))
+        columns = [piece["doc_id"], *(pa.array(np.concatenate(column)) for column in zip(*results, strict=True))]
+        return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = rows.select("row", "doc_id", "text").mapInArrow(
-        score,
-        f"row long, doc_id {kind}, n_tokens long, found long, base double, rare array<binary>, rare_counts array<long>",
-    )
-    scored = write_parquet(scored, f"{folder}/scored")
-    others = scored.select("row", F.explode(F.arrays_zip("rare", "rare_counts")).alias("x")).select("row", "x.rare", "x.rare_counts")
-    others = others.join(counts.select(F.col("word").alias("rare"), "n"), "rare", "left")
-    log = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(bottom)))
-    others = others.groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("rare_counts")).otherwise(0)).alias("more"), F.sum(log * F.col("rare_counts")).alias("rest")
-    )
-    trees = write_parquet(tree_scores(rows.select("row", "text", "learn")), f"{folder}/trees")
-    return scored.join(others, "row", "left").join(trees, "row").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
-        "score",
-    )
+    dealt = texts.select("doc_id", "text").mapInArrow(_pieces, f"doc_id {kind}, text string, piece long")
+    scored = dealt.groupBy("piece").cogroup(known.groupBy("piece"))
+    scored = scored.applyInArrow(score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:

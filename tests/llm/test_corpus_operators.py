@@ -281,6 +281,22 @@ def test_text_scores(spark):
     assert rows[35].score / len(texts[35]) > rows[40].score / len(texts[40]) / 2
 
 
+def test_words_of_many_texts_are_stored_once(spark, monkeypatch):
+    unseen = " ".join(f"{i}" for i in range(300))
+    stored, write = [], suffix_tree.write_parquet
+
+    def counted(table, path):
+        written = write(table, path)
+        lists = [F.coalesce(F.size(f.name), F.lit(0)) for f in written.schema if f.dataType.typeName() == "array"]
+        stored.append(written.agg(F.sum(sum(lists, F.lit(1)))).first()[0] or 0)
+        return written
+
+    monkeypatch.setattr(suffix_tree, "write_parquet", counted)
+    rows = suffix_tree.score_texts(documents(spark, ["one two"] + [unseen] * 200), F.col("doc_id") == 0).collect()
+    assert {(r.n_tokens, r.n_known) for r in rows} == {(3, 3), (301, 1)} and len(rows) == 201
+    assert sum(stored) < 200 * 300
+
+
 def test_suffix_tree_matches_a_plain_one(spark, tmp_path):
     rng = random.Random(8)
     common = words(rng, 12)
