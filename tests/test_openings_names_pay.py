@@ -69,6 +69,16 @@ def test_stock_phrases_cause_few_comparisons(spark, monkeypatch):
     assert sum(compared) <= 2 * len(similar)
 
 
+def test_grouping_stores_little_of_each_text(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(openings, "new_run_dir", lambda *_: str(tmp_path / "run"))
+    rng = random.Random(3)
+    ads = [(f"{i:03}", "a", " ".join(f"w{rng.randrange(10**6)}" for _ in range(2000))) for i in range(100)]
+    groups = openings.similar_text_groups(spark.createDataFrame(ads, ADS), "job_id", "job_description").collect()
+    assert all(r.group == r.job_id for r in groups) and len(groups) == 100
+    # One copy of all shingles takes more than this.
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 8 * 100 * 1990
+
+
 def test_variants_share_one_name(spark):
     spellings = ["ACME  Ltd", "acme ltd", "acme ltd", "Acme Ltd.", " Acme\tLtd", "Émile", "Emile", None]
     rows = spark.createDataFrame([(s,) for s in spellings], "city string")
