@@ -4,6 +4,9 @@ Two tokenizers cut one text at different places. Where both cut, a group ends, a
 token of the first one in a group is linked with every token of the second. How many
 documents link a pair of ids tells good translations of a token from accidents.
 
+Neither tokenizer has tokens that go on from a word into the space after it. So a run's
+texts are cut there, and each distinct word is encoded and aligned once.
+
 The counting keeps no table of all pairs in memory. Documents are read in runs of a few
 megabytes. Each run's records (first id, second id, document) are sorted and dealt out by
 the first id to ``RADICES`` partitions, as Zstandard blocks. Merging a partition's sorted
@@ -18,9 +21,11 @@ import heapq
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +56,8 @@ PIECE_BPE = "piece_bpe_32k.model"
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fast encoder can't take longer runs of white space; the general one can.
 _LONG_SPACE = re.compile(r"\s{5000}")
+# A space after a word, if more text follows.
+_WORD_END = re.compile(r"(?<=\S) (?!\Z)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 # Bits of an id, and of a document's place in its run, in a sorted record.
 _ID_BITS, _PLACE_BITS = 20, 23
@@ -103,7 +110,8 @@ class PieceTokenizer:
     def __init__(self, path: str):
         self._model = SentencePieceProcessor(model_file=path)
         pieces = map(self._model.id_to_piece, range(self._model.get_piece_size()))
-        self.vocabulary = _Vocabulary([self._bytes(p) for p in pieces], ",;")
+        self.vocabulary = _Vocabulary([self._bytes(p) for p in pieces], ",;\n")
+        self._joins_words = any(re.search(rb"[^ ] ", token) for token in self.vocabulary.tokens)
 
     @staticmethod
     def _bytes(piece: str) -> bytes:
@@ -113,6 +121,13 @@ class PieceTokenizer:
     def encode(self, text: str) -> list[int]:
         return self._model.encode(text)
 
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        return self._model.encode(texts, num_threads=1)
+
+    def words(self, text: str) -> list[str]:
+        """The parts of a text that are encoded alike alone, without the space before each."""
+        return [text] if self._joins_words else _WORD_END.split(text)
+
 
 @cache
 def _tokenizers(folder: str) -> tuple[ByteTokenizer, PieceTokenizer]:
@@ -120,29 +135,35 @@ def _tokenizers(folder: str) -> tuple[ByteTokenizer, PieceTokenizer]:
 
 
 class Alignment:
-    """Ids of both tokenizers for one text, and the group of each token, from 0. No tokens if a tokenizer loses bytes."""
-
-    def __init__(self, text: str | None, first: ByteTokenizer, second: PieceTokenizer):
-        a, b = (first.encode(text), second.encode(text)) if text else ([], [])
-        if a:
-            whole = f" {text}".encode()
-            kept = all(b"".join(map(t.vocabulary.tokens.__getitem__, ids)) == whole for t, ids in ((first, a), (second, b)))
-            a, b = (a, b) if kept else ([], [])
-        self.a, self.b = np.array(a, np.int64), np.array(b, np.int64)
-        a_ends, b_ends = first.vocabulary.sizes[self.a].cumsum(), second.vocabulary.sizes[self.b].cumsum()
+    """Ids of both tokenizers for some words, and the group of each token, numbered from 0 through all words.
+
+    ``kept`` tells which words both tokenizers give back byte by byte; the others have no tokens.
+    """
+
+    def __init__(self, words: list[str], first: ByteTokenizer, second: PieceTokenizer):
+        found = list(zip(map(first.encode, words), second.encode_all(words))) if words else []
+        (a_bytes, a_sizes), (b_bytes, b_sizes) = ((t.vocabulary.tokens.__getitem__, t.vocabulary.sizes) for t in (first, second))
+        whole = [f" {word}".encode() for word in words]
+        self.kept = [b"".join(map(a_bytes, a)) == w == b"".join(map(b_bytes, b)) for (a, b), w in zip(found, whole)]
+        found = [ids if kept else ([], []) for ids, kept in zip(found, self.kept)]
+        self.n_a, self.n_b = (np.fromiter((len(ids[side]) for ids in found), np.int64, len(found)) for side in (0, 1))
+        self.a, self.b = (np.fromiter(chain.from_iterable(ids[side] for ids in found), np.int64) for side in (0, 1))
+        a_ends, b_ends = a_sizes[self.a].cumsum(), b_sizes[self.b].cumsum()
         cuts = np.intersect1d(a_ends, b_ends)
-        self.groups = len(cuts)
         self.a_group, self.b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
-
-    def digest(self, first: _Vocabulary, second: _Vocabulary) -> str:
-        """SHA-256 of the groups as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-        if not self.groups:
-            return ""
-        a = 2 * self.a + np.append(self.a_group[1:] != self.a_group[:-1], True)
-        b = 2 * self.b + np.append(self.b_group[1:] != self.b_group[:-1], True)
+        # The number of groups up to the end of each word.
+        self.group_ends = np.append(0, self.b_group + 1)[self.n_b.cumsum()]
+        self.n_groups = np.diff(self.group_ends, prepend=0)
+
+    def listed(self, first: _Vocabulary, second: _Vocabulary) -> list[str]:
+        """Each word's groups as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+        a = 2 * self.a + np.append(self.a_group[1:] != self.a_group[:-1], True)[: len(self.a)]
+        b = 3 * self.b + np.append(self.b_group[1:] != self.b_group[:-1], True)[: len(self.b)]
+        b[self.n_b.cumsum()[self.n_b > 0] - 1] += 1
         order = np.argsort(np.concatenate([2 * self.a_group, 2 * self.b_group + 1]), kind="stable")
         digits = [*map(first.digits.__getitem__, a.tolist()), *map(second.digits.__getitem__, b.tolist())]
-        return sha256("".join(map(digits.__getitem__, order.tolist()))[:-1].encode()).hexdigest()
+        lines = iter("".join(map(digits.__getitem__, order.tolist())).split("\n"))
+        return [next(lines) if kept else "" for kept in self.kept]
 
 
 def _repeats(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,14 +172,19 @@ def _repeats(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys >> _ID_BITS, keys & ((1 << _ID_BITS) - 1), number
 
 
+def _matches(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all pairs of equal values; ``right`` is sorted."""
+    start, end = np.searchsorted(right, left), np.searchsorted(right, left, "right")
+    partners = end - start
+    at = np.repeat(np.arange(len(left)), partners)
+    return at, np.arange(len(at)) + np.repeat(start - partners.cumsum() + partners, partners)
+
+
 def _links(a_group: np.ndarray, a: np.ndarray, b_group: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(group, a, b, number of links) of every pair of ids in a group."""
     a_group, a, a_number = _repeats(a_group, a)
     b_group, b, b_number = _repeats(b_group, b)
-    start, end = np.searchsorted(b_group, a_group), np.searchsorted(b_group, a_group, "right")
-    partners = end - start
-    at = np.repeat(np.arange(len(a)), partners)
-    other = np.arange(len(at)) + np.repeat(start - partners.cumsum() + partners, partners)
+    at, other = _matches(a_group, b_group)
     return a_group[at], a[at], b[other], a_number[at] * b_number[other]
 
 
@@ -188,21 +214,26 @@ _RUN_SCHEMA = pa.schema(
 def _run_rows(run: int, texts: list[str | None], folder: str) -> tuple[list[pa.RecordBatch], list[pa.RecordBatch]]:
     """A run's documents, and its sorted records by radix."""
     first, second = _tokenizers(folder)
-    found = [Alignment(text, first, second) for text in texts]
-    # Groups are numbered through the run, so that all texts are linked at once.
-    offsets = np.cumsum([0, *(x.groups for x in found)])
-    group, a, b, number = _links(
-        np.concatenate([x.a_group + o for x, o in zip(found, offsets)]),
-        np.concatenate([x.a for x in found]),
-        np.concatenate([x.b_group + o for x, o in zip(found, offsets)]),
-        np.concatenate([x.b for x in found]),
-    )
-    place = np.searchsorted(offsets, group, "right") - 1
-    links = np.zeros(len(found), np.int64)
-    np.add.at(links, place, number)
-    digests = [x.digest(first.vocabulary, second.vocabulary) for x in found]
-    tallies = [range(len(found)), [len(x.a) for x in found], [len(x.b) for x in found], [x.groups for x in found], links]
-    documents = _rows(len(found), run=[run] * len(found), groups_sha256=digests, **dict(zip(_TALLIES, tallies)))
+    numbers = defaultdict(count().__next__)
+    found = [list(map(numbers.__getitem__, second.words(text))) if text else [] for text in texts]
+    aligned = Alignment(list(numbers), first, second)
+    lost = {number for number, kept in enumerate(aligned.kept) if not kept}
+    if lost:
+        found = [[] if lost.intersection(words) else words for words in found]
+    listed = aligned.listed(first.vocabulary, second.vocabulary)
+    digests = [sha256(";".join(map(listed.__getitem__, words)).encode()).hexdigest() if words else "" for words in found]
+
+    # All distinct words are linked at once, and each text gets the links of its words.
+    group, a, b, number = _links(aligned.a_group, aligned.a, aligned.b_group, aligned.b)
+    linked = np.searchsorted(aligned.group_ends, group, "right")
+    n_links = np.zeros(len(numbers), np.int64)
+    np.add.at(n_links, linked, number)
+    words, ends = np.fromiter(chain.from_iterable(found), np.int64), np.cumsum([0, *map(len, found)])
+    tallies = [np.diff(np.append(0, n[words].cumsum())[ends]) for n in (aligned.n_a, aligned.n_b, aligned.n_groups, n_links)]
+    documents = _rows(len(found), run=[run] * len(found), groups_sha256=digests, **dict(zip(_TALLIES, [range(len(found)), *tallies])))
+    held, times = np.unique((np.repeat(np.arange(len(found)), np.diff(ends)) << 32) | words, return_counts=True)
+    at, link = _matches(held & 0xFFFFFFFF, linked)
+    place, a, b, number = held[at] >> 32, a[link], b[link], times[at] * number[link]
 
     keys = (a << (_ID_BITS + _PLACE_BITS)) | (b << _PLACE_BITS) | place
     order = np.argsort(keys)

@@ -102,6 +102,13 @@ def test_fast_and_general_byte_encoders_agree(spark):
         assert first.encode(text) == first._general.encode(f" {text}", add_special_tokens=False).ids
 
 
+def test_a_word_is_encoded_once_for_all_texts(monkeypatch):
+    encoded, encode = [], token_alignment.ByteTokenizer.encode
+    monkeypatch.setattr(token_alignment.ByteTokenizer, "encode", lambda self, text: encoded.append(text) or encode(self, text))
+    token_alignment._run_rows(0, ["the cat saw the dog", "the dog saw the cat"] * 20, os.environ["TOKENIZER_DIR"])
+    assert sorted(encoded) == ["cat", "dog", "saw", "the"]
+
+
 def test_no_documents_align(spark):
     assert token_alignment.align_tokens(documents(spark, ["a"]).limit(0)).count() == 0
 
